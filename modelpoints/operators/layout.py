@@ -29,5 +29,8 @@ def model_point_layout(df: DataFrame, keep_period: bool = False) -> DataFrame:
     return renamed.select(*(["period"] if keep_period else []), *cols)
 
 
-def finish_model_points(merged: DataFrame, cfg: RunConfig = RunConfig(), keep_period: bool = False) -> DataFrame:
-    return model_point_layout(with_reinsurance(resolve_terms(merged), cfg), keep_period)
+def finish_model_points(enriched: DataFrame, cfg: RunConfig = RunConfig(), keep_period: bool = False) -> DataFrame:
+    """Fold savings parts, resolve terms, add reinsurance and lay out the columns."""
+    from modelpoints.operators.savings import fold_savings
+
+    return model_point_layout(with_reinsurance(resolve_terms(fold_savings(enriched)), cfg), keep_period)

@@ -29,22 +29,9 @@ SPLIT_MEASURES = (
 )
 
 
-def merge_savings(df: DataFrame, product_col: str = "product") -> DataFrame:
-    """Fold each policy's savings rows into its protection rows and drop savings rows
-    (and rows without a product). Adds the ``_a``/``_c`` split and ``cur_sa_total``.
-
-    Only protection rows are joined; all other products pass through without a shuffle,
-    so large policies of other products never reach the join.
-    """
-    product = F.col(product_col)
-    savings = df.where(product == SAVINGS_PLAN).select(
-        *KEYS, *[F.col(m).alias(f"_sv_{m}") for m in MERGED_MEASURES]
-    )
-    protection = df.where(product == PROTECTION_PLAN).join(savings, list(KEYS), "left")
-    others = df.where((product != SAVINGS_PLAN) & (product != PROTECTION_PLAN)).withColumns(
-        {f"_sv_{m}": F.lit(None).cast(df.schema[m].dataType) for m in MERGED_MEASURES}
-    )
-    both = protection.unionByName(others)
+def fold_savings(df: DataFrame) -> DataFrame:
+    """Add the savings parts (``_sv_*`` columns, null on rows without savings) into
+    the measures, add the ``_a``/``_c`` split and ``cur_sa_total``, drop the parts."""
     merged = {}
     for m in MERGED_MEASURES:
         target = UNITS if m == "no_unit" else MONEY
@@ -53,11 +40,28 @@ def merge_savings(df: DataFrame, product_col: str = "product") -> DataFrame:
     for m in SPLIT_MEASURES:
         split[f"{m}_a"] = F.col(m).cast(MONEY)
         split[f"{m}_c"] = F.coalesce(F.col(f"_sv_{m}"), F.lit(0)).cast(MONEY)
-    out = both.withColumns(split).withColumns(merged)
+    out = df.withColumns(split).withColumns(merged)
     out = out.withColumn("cur_sa_total", F.col("sum_assured"))
     return out.drop(*[f"_sv_{m}" for m in MERGED_MEASURES])
 
 
+def merge_savings(df: DataFrame, product_col: str = "product") -> DataFrame:
+    """Fold each policy's savings rows into its protection rows within one table of
+    enriched rows, and drop savings rows and rows without a product.
+
+    The model-point build attaches savings parts in its main join instead
+    (``valuation.savings_parts``); this form serves tables built elsewhere.
+    """
+    product = F.col(product_col)
+    savings = df.where(product == SAVINGS_PLAN).select(
+        *KEYS, *[F.col(m).alias(f"_sv_{m}") for m in MERGED_MEASURES]
+    )
+    kept = df.where(product != SAVINGS_PLAN)
+    cond = [kept[k] == savings[k] for k in KEYS] + [kept[product_col] == PROTECTION_PLAN]
+    joined = kept.join(savings, cond, "left").drop(*[savings[k] for k in KEYS])
+    return fold_savings(joined)
+
+
 def savings_only_policies(cov: DataFrame) -> DataFrame:
     """(period, polno) with a savings row and no protection row; set semantics."""
     sd = cov.where(F.col("plan") == SAVINGS_PLAN).select(*KEYS)

@@ -51,16 +51,19 @@ def salted_left_join(
     keys: Sequence[str],
     rows_per_task: int,
     max_hot_keys: int = 10_000,
+    key_source: DataFrame | None = None,
 ) -> DataFrame:
     """``left.join(right, keys, "left")`` with hot keys of ``left`` split over tasks.
 
     Each hot row gets a salt in [0, splits) from a hash of its row id, and every
     ``right`` row of a hot key is copied once per salt, so the result equals the plain
     left join. ``left`` should come straight from a scan (no shuffle before it) so the
-    row ids, and so the salts, are the same if a task is recomputed.
+    row ids, and so the salts, are the same if a task is recomputed. Hot keys are
+    counted on ``key_source`` (default ``left``), which needs only the key columns.
     """
     keys = list(keys)
-    hot = hot_keys(left, keys, rows_per_task, max_hot_keys)
+    counted = (key_source if key_source is not None else left).select(*keys)
+    hot = hot_keys(counted, keys, rows_per_task, max_hot_keys)
     if hot is None:
         return left.join(right, keys, "left")
     salted_left = left.join(hot, keys, "left").withColumn(

@@ -63,10 +63,18 @@ def base_sum_assured(cov: DataFrame) -> DataFrame:
     )
 
 
-def policy_attributes(tiers: DataFrame, base_sa: DataFrame) -> DataFrame:
-    """Per-policy table of tier rows and base sum assured: one row per tier row, or
-    one row for policies with a base but no tier rows."""
-    return tiers.join(base_sa.withColumnRenamed("init_sa", "base_init_sa"), list(KEYS), "full")
+def policy_attributes(tiers: DataFrame, base_sa: DataFrame, savings: DataFrame) -> DataFrame:
+    """Per-policy table joined once to every coverage of the policy.
+
+    Rows with ``_protection`` false carry the tier rows and the base sum assured (one
+    row per tier row, or one row for a policy with a base but no tier). Rows with
+    ``_protection`` true carry the same rows combined with every savings part of the
+    policy, for the policy's protection rows: the savings merge is part of the join.
+    """
+    attrs = tiers.join(base_sa.withColumnRenamed("init_sa", "base_init_sa"), list(KEYS), "full")
+    plain = attrs.withColumn("_protection", F.lit(False))
+    with_savings = attrs.join(savings, list(KEYS), "full").withColumn("_protection", F.lit(True))
+    return plain.unionByName(with_savings, allowMissingColumns=True)
 
 
 def product_filename(doi: Column, prod_name: Column, prod_name_repriced: Column, cfg: RunConfig) -> Column:
@@ -104,6 +112,42 @@ def resolve_terms(df: DataFrame) -> DataFrame:
     )
 
 
+def _row_measures(staged: DataFrame) -> dict:
+    """Premium, sum and unit measures of a staged coverage row."""
+    freq = F.col("prem_freq")
+    return {
+        "annual_prem_b": amounts.annualise(F.col("op"), freq),
+        "annual_prem_xh": amounts.annualise(F.col("ehp"), freq),
+        "annual_prem_xo": amounts.annualise(F.col("eop"), freq),
+        "annual_prem": amounts.annualise(amounts.modal_total(F.col("op"), F.col("ehp"), F.col("eop")), freq),
+        "sum_assured": F.col("cur_sa"),
+        "val_units": amounts.legacy_unit_value(F.col("val_units_a")),
+        "init_sa": F.col("init_sa"),
+        "no_unit": F.col("unit"),
+    }
+
+
+def savings_parts(
+    cov: DataFrame,
+    dist_model: DataFrame,
+    spcode: DataFrame,
+    ul_model: DataFrame,
+    tiers: DataFrame,
+    cfg: RunConfig = RunConfig(),
+) -> DataFrame:
+    """(period, polno, _sv_<measure>...) of each savings row, repeated as often as the
+    row itself would be by the lookups and the policy's tier rows, so each protection
+    row meets every savings row once per such copy."""
+    from modelpoints.functions.codes import SAVINGS_PLAN
+
+    sd = standardize_coverages(cov.where(F.col("plan") == SAVINGS_PLAN), dist_model, cfg)
+    sd = with_channel(with_product_model(sd, ul_model), spcode)
+    sd = sd.join(tiers.select(*KEYS), list(KEYS), "left")
+    measures = _row_measures(sd)
+    measures["sa_basic"] = F.when(is_base_by_suffix(F.col("plan")), F.col("init_sa"))
+    return sd.select(*KEYS, *[c.alias(f"_sv_{m}") for m, c in measures.items()])
+
+
 def enrich_coverages(
     staged: DataFrame,
     ul_model: DataFrame,
@@ -111,28 +155,27 @@ def enrich_coverages(
     policies: DataFrame,
     val_date: DataFrame,
     cfg: RunConfig = RunConfig(),
+    key_source: DataFrame | None = None,
 ) -> DataFrame:
     """Add product names and terms, channel, package code, basic sum assured, entry age,
-    annual premiums, allocation, unit values and the new-business flag.
+    annual premiums, allocation, unit values, the new-business flag and, on protection
+    rows, the savings parts (``_sv_*``).
 
-    ``policies`` is ``policy_attributes``: joining it once gives both the tier fan-out
-    and the base sum assured, in a join that splits hot policies over several tasks.
+    ``policies`` is ``policy_attributes``: one join on (period, polno, protection?)
+    gives the tier fan-out, the base sum assured and the savings parts, and splits hot
+    policies over several tasks. ``key_source`` (default ``staged``) is where hot
+    policies are counted.
     """
+    from modelpoints.functions.codes import PROTECTION_PLAN
+
     df = with_product_model(staged, ul_model)
     df = with_channel(df, spcode)
-    df = salted_left_join(df, policies, KEYS, cfg.hot_key_rows)
+    df = df.withColumn("_protection", F.coalesce(F.col("plan") == PROTECTION_PLAN, F.lit(False)))
+    df = salted_left_join(df, policies, [*KEYS, "_protection"], cfg.hot_key_rows, key_source=key_source)
     df = with_valuation_period(df, val_date, cfg.broadcast_max_rows)
     df = entry_age(df, cfg.age_rule)
-    freq = F.col("prem_freq")
-    annual = amounts.annualise(
-        amounts.modal_total(F.col("op"), F.col("ehp"), F.col("eop")), freq
-    )
-    df = df.withColumns(
+    df = df.withColumns(_row_measures(df)).withColumns(
         {
-            "annual_prem_b": amounts.annualise(F.col("op"), freq),
-            "annual_prem_xh": amounts.annualise(F.col("ehp"), freq),
-            "annual_prem_xo": amounts.annualise(F.col("eop"), freq),
-            "annual_prem": annual,
             "filename": product_filename(
                 F.col("doi"), F.col("prod_name"), F.col("prod_name_repriced"), cfg
             ),
@@ -140,7 +183,6 @@ def enrich_coverages(
             "sa_basic": F.when(is_base_by_suffix(F.col("plan")), F.col("init_sa")).otherwise(
                 F.col("base_init_sa")
             ),
-            "val_units": amounts.legacy_unit_value(F.col("val_units_a")),
         }
     )
     df = with_defaults(df).withColumn(
@@ -164,7 +206,7 @@ def enrich_coverages(
         F.col("payterm").alias("prem_paybl_y"),
         "prem_freq",
         "sex",
-        F.col("cur_sa").alias("sum_assured"),
+        "sum_assured",
         "dist",
         F.col("plan").alias("product"),
         "package_code",
@@ -178,7 +220,7 @@ def enrich_coverages(
         "csv_code",
         "channel_code",
         "init_sa",
-        F.col("unit").alias("no_unit"),
+        "no_unit",
         "alloc_pc",
         "val_units",
         "pol_status",
@@ -193,6 +235,7 @@ def enrich_coverages(
         "indicator",
         "rpul_packcode",
         new_business_flag(F.col("e_yr"), F.col("val_year")).alias("nb_ind"),
+        *[c for c in df.columns if c.startswith("_sv_")],
     )
 
 
@@ -204,7 +247,19 @@ def stage_and_enrich(
     val_date: DataFrame,
     cfg: RunConfig = RunConfig(),
 ) -> DataFrame:
-    """In-force coverages to enriched model-point rows before the savings merge."""
-    policies = policy_attributes(commission_packages(cov, cfg), base_sum_assured(cov))
-    staged = standardize_coverages(cov, dist_model, cfg)
-    return enrich_coverages(staged, ul_model, spcode, policies, val_date, cfg)
+    """In-force coverages to enriched model-point rows with their savings parts.
+
+    Savings rows and rows without a plan produce no model point of their own, so
+    they are dropped before the main join; savings rows reach their protection rows
+    through ``savings_parts``.
+    """
+    from modelpoints.functions.codes import PROTECTION_PLAN, SAVINGS_PLAN
+    from modelpoints.operators.filters import exclude_plans
+
+    tiers = commission_packages(cov, cfg)
+    savings = savings_parts(cov, dist_model, spcode, ul_model, tiers, cfg)
+    policies = policy_attributes(tiers, base_sum_assured(cov), savings)
+    kept = exclude_plans(cov, [SAVINGS_PLAN])
+    staged = standardize_coverages(kept, dist_model, cfg)
+    keys = kept.select(*KEYS, F.coalesce(F.col("plan") == PROTECTION_PLAN, F.lit(False)).alias("_protection"))
+    return enrich_coverages(staged, ul_model, spcode, policies, val_date, cfg, key_source=keys)

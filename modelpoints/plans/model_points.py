@@ -3,10 +3,10 @@ table the actuarial projection reads, plus the new-business extract and the
 month-end run that stores every output.
 
 The build is one lazy plan. Lookups are broadcast (after a size check); the
-per-policy tables (commission tiers, base sums assured) are aggregated or filtered
-before their shuffle, and the coverage rows meet them in a single join on
-``(period, polno)`` that splits hot policies. The savings merge shuffles only
-protection and savings rows.
+per-policy tables (commission tiers, base sums assured, savings parts) are
+aggregated or filtered before their shuffle, and the coverage rows meet them in a
+single join on ``(period, polno)`` that splits hot policies; the savings merge is
+part of that join, so it adds no shuffle of its own.
 """
 
 from __future__ import annotations
@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelpoints.config import RunConfig
+from modelpoints.functions.codes import PROTECTION_PLAN
 from modelpoints.operators import KEYS
 from modelpoints.operators.filters import in_force
 from modelpoints.operators.layout import finish_model_points
-from modelpoints.operators.savings import MERGED_MEASURES, SPLIT_MEASURES, merge_savings
+from modelpoints.operators.savings import MERGED_MEASURES, SPLIT_MEASURES
 from modelpoints.operators.valuation import stage_and_enrich
 from modelpoints.sources import load_lookups, read_snapshot, read_table
 
@@ -37,7 +38,7 @@ def build_model_points(
     """Model points of every month in ``extract`` (normalised codes), each month with
     its own valuation date. Out-of-force rows are dropped here."""
     enriched = stage_and_enrich(in_force(extract), dist_model, spcode, ul_model, val_date, cfg)
-    return finish_model_points(merge_savings(enriched), cfg, keep_period)
+    return finish_model_points(enriched, cfg, keep_period)
 
 
 def new_business(model_points: DataFrame) -> DataFrame:
@@ -79,7 +80,7 @@ def savings_merge(spark: SparkSession, tables_dir: str, period: int = 201902) ->
     """Merged model points of the month's R7 protection rows: the key fields and the
     nine merged measures with their protection and savings parts."""
     mp = model_point_build(spark, tables_dir, period)
-    return mp.where(F.col("product") == "R7PD").select(
+    return mp.where(F.col("product") == PROTECTION_PLAN).select(
         "polno", "product", "package_code", *MERGED_MEASURES,
         *[f"{m}_{p}" for m in SPLIT_MEASURES for p in ("a", "c")],
     )
@@ -92,7 +93,7 @@ def protection_savings_split(spark: SparkSession, tables_dir: str, period: int =
     cols = []
     for m in SPLIT_MEASURES:
         cols += [m, f"{m}_a", f"{m}_c"]
-    return mp.where(F.col("product") == "R7PD").select("polno", "product", *cols)
+    return mp.where(F.col("product") == PROTECTION_PLAN).select("polno", "product", *cols)
 
 
 def model_points_all_periods_to(
@@ -205,7 +206,7 @@ def invariant_checks(
     plan = F.col("plan")
     inputs = cov.where(plan.isNotNull()).groupBy("polno").agg(
         F.count(F.when(plan != "R7SD", 1)).alias("n_rows"),
-        F.count(F.when(plan == "R7PD", 1)).alias("n_pd"),
+        F.count(F.when(plan == PROTECTION_PLAN, 1)).alias("n_pd"),
         F.count(F.when(plan == "R7SD", 1)).alias("n_sd"),
         F.sum(round_whole(F.col("cur_sa"))).alias("in_sa"),
     )
