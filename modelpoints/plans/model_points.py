@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelpoints.config import RunConfig
-from modelpoints.functions.codes import PROTECTION_PLAN
+from modelpoints.functions.codes import PROTECTION_PLAN, SAVINGS_PLAN
 from modelpoints.operators import KEYS
 from modelpoints.operators.filters import in_force
 from modelpoints.operators.layout import finish_model_points
@@ -199,15 +199,15 @@ def invariant_checks(
     checks.append(
         model_points.agg(
             F.count("*").alias("checked"),
-            F.count(F.when(F.col("product") == "R7SD", 1)).alias("failures"),
+            F.count(F.when(F.col("product") == SAVINGS_PLAN, 1)).alias("failures"),
         ).select(F.lit("no_savings_product").alias("check"), "checked", "failures")
     )
     # Reconciliation of sums assured over policies without fan-out.
     plan = F.col("plan")
     inputs = cov.where(plan.isNotNull()).groupBy("polno").agg(
-        F.count(F.when(plan != "R7SD", 1)).alias("n_rows"),
+        F.count(F.when(plan != SAVINGS_PLAN, 1)).alias("n_rows"),
         F.count(F.when(plan == PROTECTION_PLAN, 1)).alias("n_pd"),
-        F.count(F.when(plan == "R7SD", 1)).alias("n_sd"),
+        F.count(F.when(plan == SAVINGS_PLAN, 1)).alias("n_sd"),
         F.sum(round_whole(F.col("cur_sa"))).alias("in_sa"),
     )
     outputs = model_points.groupBy("polno").agg(
