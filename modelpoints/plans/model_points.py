@@ -177,8 +177,9 @@ def invariant_checks(
     - each merged measure equals its protection plus savings part;
     - no savings product remains;
     - for policies whose rows are not multiplied by lookups, tiers or savings rows and
-      that are not savings-only, the total merged sum assured equals the total rounded
-      current sum assured of their in-force rows.
+      that are not savings-only, and whose rows all carry a sum assured (a null
+      protection sum stays null after the merge), the total merged sum assured equals
+      the total rounded current sum assured of their in-force rows.
     """
     from modelpoints.functions.amounts import round_whole
 
@@ -209,6 +210,7 @@ def invariant_checks(
         F.count(F.when(plan == PROTECTION_PLAN, 1)).alias("n_pd"),
         F.count(F.when(plan == SAVINGS_PLAN, 1)).alias("n_sd"),
         F.sum(round_whole(F.col("cur_sa"))).alias("in_sa"),
+        F.count(F.when(F.col("cur_sa").isNull(), 1)).alias("n_null_sa"),
     )
     outputs = model_points.groupBy("polno").agg(
         F.count("*").alias("n_mp"), F.sum("sum_assured").alias("out_sa")
@@ -217,6 +219,7 @@ def invariant_checks(
         (F.col("n_mp") == F.col("n_rows"))
         & (F.col("n_sd") <= 1)
         & ((F.col("n_sd") == 0) | (F.col("n_pd") == 1))
+        & (F.col("n_null_sa") == 0)
     )
     checks.append(
         clean.agg(
