@@ -27,15 +27,34 @@ def _sold_under_tier(cfg: RunConfig):
     return (F.col("partner") == cfg.tier_partner) & F.col("packcode").isin(*cfg.tier_packages)
 
 
-def dual_rider_policies(cov: DataFrame, cfg: RunConfig = RunConfig()) -> DataFrame:
-    """Distinct (period, polno) holding a qualifying HI rider and a CM rider."""
-    hi = cov.where(
+def qualifying_hi_rider(cfg: RunConfig = RunConfig()):
+    """An HI rider of at least the minimum sum assured sold under a tier package."""
+    return (
         (plan_family(F.col("plan")) == "HI")
         & (F.col("init_sa") >= F.lit(cfg.tier_min_hi_sa))
         & _sold_under_tier(cfg)
-    ).select(*KEYS)
-    cm = cov.where((plan_family(F.col("plan")) == "CM") & _sold_under_tier(cfg)).select(*KEYS)
-    return hi.intersect(cm)
+    )
+
+
+def qualifying_cm_rider(cfg: RunConfig = RunConfig()):
+    """A CM rider sold under a tier package."""
+    return (plan_family(F.col("plan")) == "CM") & _sold_under_tier(cfg)
+
+
+def dual_rider_policies(cov: DataFrame, cfg: RunConfig = RunConfig()) -> DataFrame:
+    """Distinct (period, polno) holding a qualifying HI rider and a CM rider.
+
+    One pass with a partial aggregation counts both kinds of rider per policy, which
+    gives the set intersection of the two policy lists without a second scan.
+    """
+    hi, cm = qualifying_hi_rider(cfg), qualifying_cm_rider(cfg)
+    return (
+        cov.where(hi | cm)
+        .groupBy(*KEYS)
+        .agg(F.count(F.when(hi, 1)).alias("_hi"), F.count(F.when(cm, 1)).alias("_cm"))
+        .where((F.col("_hi") > 0) & (F.col("_cm") > 0))
+        .select(*KEYS)
+    )
 
 
 def qualifying_base_premium(
@@ -90,9 +109,15 @@ def commission_tier(pairs: DataFrame, cfg: RunConfig = RunConfig()) -> DataFrame
     return pairs.select(*KEYS, code.alias("rpul_packcode"))
 
 
-def commission_packages(cov: DataFrame, cfg: RunConfig = RunConfig()) -> DataFrame:
-    """The tier table: one row per qualifying CM rider and base row pair."""
-    policies = dual_rider_policies(cov, cfg)
+def commission_packages(
+    cov: DataFrame, cfg: RunConfig = RunConfig(), policies: DataFrame | None = None
+) -> DataFrame:
+    """The tier table: one row per qualifying CM rider and base row pair.
+
+    ``policies`` are the dual-rider policies when already computed elsewhere.
+    """
+    if policies is None:
+        policies = dual_rider_policies(cov, cfg)
     pairs = pair_rider_with_base(
         qualifying_riders(cov, policies), qualifying_base_premium(cov, policies, cfg)
     )

@@ -63,6 +63,26 @@ def base_sum_assured(cov: DataFrame) -> DataFrame:
     )
 
 
+def policy_summary(cov: DataFrame, cfg: RunConfig = RunConfig()) -> DataFrame:
+    """(period, polno, init_sa, _n_base, _n_hi, _n_cm) in one aggregation: the base
+    sum assured of ``base_sum_assured`` and the rider counts of
+    ``dual_rider_policies``, so both come from a single scan and shuffle."""
+    from modelpoints.operators.commission import qualifying_cm_rider, qualifying_hi_rider
+
+    base = is_base_by_component(F.col("plan"))
+    hi, cm = qualifying_hi_rider(cfg), qualifying_cm_rider(cfg)
+    return (
+        cov.where(base | hi | cm)
+        .groupBy(*KEYS)
+        .agg(
+            amounts.money(F.sum(F.when(base, F.col("init_sa")))).alias("init_sa"),
+            F.count(F.when(base, 1)).alias("_n_base"),
+            F.count(F.when(hi, 1)).alias("_n_hi"),
+            F.count(F.when(cm, 1)).alias("_n_cm"),
+        )
+    )
+
+
 def policy_attributes(tiers: DataFrame, base_sa: DataFrame, savings: DataFrame) -> DataFrame:
     """Per-policy table joined once to every coverage of the policy.
 
@@ -256,9 +276,12 @@ def stage_and_enrich(
     from modelpoints.functions.codes import PROTECTION_PLAN, SAVINGS_PLAN
     from modelpoints.operators.filters import exclude_plans
 
-    tiers = commission_packages(cov, cfg)
+    summary = policy_summary(cov, cfg)
+    base_sa = summary.where(F.col("_n_base") > 0).select(*KEYS, "init_sa")
+    dual = summary.where((F.col("_n_hi") > 0) & (F.col("_n_cm") > 0)).select(*KEYS)
+    tiers = commission_packages(cov, cfg, dual)
     savings = savings_parts(cov, dist_model, spcode, ul_model, tiers, cfg)
-    policies = policy_attributes(tiers, base_sum_assured(cov), savings)
+    policies = policy_attributes(tiers, base_sa, savings)
     kept = exclude_plans(cov, [SAVINGS_PLAN])
     staged = standardize_coverages(kept, dist_model, cfg)
     keys = kept.select(*KEYS, F.coalesce(F.col("plan") == PROTECTION_PLAN, F.lit(False)).alias("_protection"))
