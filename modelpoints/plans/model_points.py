@@ -183,26 +183,28 @@ def invariant_checks(
     """
     from modelpoints.functions.amounts import round_whole
 
-    checks = []
-    checks.append(
-        nb.exceptAll(model_points).agg(F.count("*").alias("failures")).select(
-            F.lit("new_business_subset").alias("check"),
-            F.lit(None).cast("bigint").alias("checked"), "failures",
-        )
+    subset = nb.exceptAll(model_points).agg(F.count("*").alias("failures")).select(
+        F.lit("new_business_subset").alias("check"),
+        F.lit(None).cast("bigint").alias("checked"), "failures",
     )
-    for m in SPLIT_MEASURES:
-        bad = ~(F.col(m).eqNullSafe(F.col(f"{m}_a") + F.col(f"{m}_c")))
-        checks.append(
-            model_points.agg(
-                F.count("*").alias("checked"), F.count(F.when(bad, 1)).alias("failures")
-            ).select(F.lit(f"merged_{m}_equals_parts").alias("check"), "checked", "failures")
-        )
-    checks.append(
-        model_points.agg(
-            F.count("*").alias("checked"),
-            F.count(F.when(F.col("product") == SAVINGS_PLAN, 1)).alias("failures"),
-        ).select(F.lit("no_savings_product").alias("check"), "checked", "failures")
+    # Row checks in one pass: a failure count per check, then one row per check.
+    row_checks = {
+        f"merged_{m}_equals_parts": ~(F.col(m).eqNullSafe(F.col(f"{m}_a") + F.col(f"{m}_c")))
+        for m in SPLIT_MEASURES
+    }
+    row_checks["no_savings_product"] = F.col("product") == SAVINGS_PLAN
+    counted = model_points.agg(
+        F.count("*").alias("checked"),
+        *[F.count(F.when(cond, 1)).alias(f"_f{i}") for i, cond in enumerate(row_checks.values())],
     )
+    per_row = counted.select(
+        F.col("checked"),
+        F.inline(F.array(*[
+            F.struct(F.lit(name).alias("check"), F.col(f"_f{i}").alias("failures"))
+            for i, name in enumerate(row_checks)
+        ])),
+    ).select("check", "checked", "failures")
+    checks = [subset, per_row]
     # Reconciliation of sums assured over policies without fan-out.
     plan = F.col("plan")
     inputs = cov.where(plan.isNotNull()).groupBy("polno").agg(
@@ -234,8 +236,16 @@ def invariant_checks(
 
 
 def model_point_invariants(spark: SparkSession, tables_dir: str, period: int = 201902) -> DataFrame:
-    """Invariant checks of the month's model points; every ``failures`` should be 0."""
+    """Invariant checks of the month's model points; every ``failures`` should be 0.
+
+    The model points are stored once in a run folder and every check reads the stored
+    table, so the build runs once however many checks there are."""
+    from modelpoints.session import run_dir
+    from modelpoints.sources.sinks import write_new_table
+
     cfg = RunConfig(period=period)
-    mp = model_point_build(spark, tables_dir, period)
+    path = os.path.join(run_dir(spark, "model_point_invariants"), "model_points")
+    write_new_table(model_point_build(spark, tables_dir, period), path)
+    mp = spark.read.parquet(path)
     cov = in_force(read_snapshot(spark, tables_dir, period))
     return invariant_checks(mp, new_business(mp), cov, cfg)
