@@ -23,6 +23,15 @@ from modelpoints.operators.filters import in_force
 from modelpoints.operators.layout import finish_model_points
 from modelpoints.operators.savings import MERGED_MEASURES, SPLIT_MEASURES
 from modelpoints.operators.valuation import stage_and_enrich
+from modelpoints.plans.policy_reports import _QUALIFYING_CTE
+from modelpoints.plans.sql import (
+    DATE_PARTS_CTE,
+    LEGACY_AGE_SQL,
+    NORMALISED_EXTRACT_CTE,
+    NORMALISED_LOOKUPS_CTE,
+    PREM_FREQ_SQL,
+    with_ctes,
+)
 from modelpoints.sources import load_lookups, read_snapshot, read_table
 
 
@@ -249,3 +258,119 @@ def model_point_invariants(spark: SparkSession, tables_dir: str, period: int = 2
     mp = spark.read.parquet(path)
     cov = in_force(read_snapshot(spark, tables_dir, period))
     return invariant_checks(mp, new_business(mp), cov, cfg)
+
+
+# The month's 53-column model points stated in SQL (DuckDB dialect): every in-force
+# coverage except savings rows and rows without a plan, staged with the legacy rounding,
+# joined to the three lookups, the policy's tier rows and its base sum assured, with
+# each protection row meeting every (equally fanned-out) savings row of its policy.
+_STAGED_ROWS_CTE = """
+stg AS (
+  SELECT polno, packcode, plan, partner, mode, sex, CAST(doi AS INTEGER) AS doi,
+    CAST(dob1 AS INTEGER) AS dob1, CAST(round(init_sa, 0) AS DECIMAL(18,2)) AS init_sa,
+    CAST(round(cur_sa, 0) AS DECIMAL(18,2)) AS cur_sa, CAST(floor(op) AS DECIMAL(18,2)) AS op,
+    ehp, eop, sub_risk, term, ure_tt_unt, ure_tt_uv
+  FROM cov
+),
+base_totals AS (
+  SELECT polno, CAST(sum(init_sa) AS DECIMAL(18,2)) AS base_init_sa
+  FROM cov WHERE substr(plan, 3, 2) IN ('LD', 'PD', 'SD') GROUP BY polno
+),
+joined AS (
+  SELECT s.*, dm.dist, um.prod_name, um.prod_name_repriced, um.pol_term, um.pol_trm_age_ind,
+    um.prm_term, um.prm_trm_age_ind, sp.spcode, t.rpul_packcode, b.base_init_sa,
+    """ + PREM_FREQ_SQL.replace("mode", "s.mode").replace("plan", "s.plan") + """ AS prem_freq
+  FROM stg s
+  LEFT JOIN dm ON s.partner = dm.partner
+  LEFT JOIN um ON s.packcode = um.packcode AND s.plan = um.product AND dm.dist = um.dist
+  LEFT JOIN sp ON dm.dist = sp.dist
+  LEFT JOIN tiers t ON s.polno = t.polno
+  LEFT JOIN base_totals b ON s.polno = b.polno
+),
+measured AS (
+  SELECT *,
+    CAST(op * prem_freq AS DECIMAL(18,2)) AS m_annual_prem_b,
+    CAST(ehp * prem_freq AS DECIMAL(18,2)) AS m_annual_prem_xh,
+    CAST(eop * prem_freq AS DECIMAL(18,2)) AS m_annual_prem_xo,
+    CAST((op + ehp + eop) * prem_freq AS DECIMAL(18,2)) AS m_annual_prem,
+    cur_sa AS m_sum_assured,
+    CAST(round(ure_tt_uv - 0.00499, 2) AS DECIMAL(18,2)) AS m_val_units,
+    init_sa AS m_init_sa,
+    ure_tt_unt AS m_no_unit,
+    CAST(CASE WHEN right(plan, 2) IN ('LD', 'PD', 'SD') THEN init_sa ELSE base_init_sa END
+         AS DECIMAL(18,2)) AS m_sa_basic
+  FROM joined
+),
+prot AS (SELECT * FROM measured WHERE plan <> 'R7SD'),
+sav AS (SELECT * FROM measured WHERE plan = 'R7SD'),
+merged AS (
+  SELECT p.*,
+    """ + ",\n    ".join(f"v.m_{m} AS v_{m}" for m in MERGED_MEASURES) + """
+  FROM prot p LEFT JOIN sav v ON p.polno = v.polno AND p.plan = 'R7PD'
+),
+""" + DATE_PARTS_CTE.replace("FROM cov", "FROM merged") + """,
+finished AS (
+  SELECT *, """ + LEGACY_AGE_SQL + """ AS age_at_entry,
+    CAST(m_sum_assured + coalesce(v_sum_assured, 0) AS DECIMAL(18,2)) AS sa_total,
+    CASE WHEN strptime(CAST(doi AS VARCHAR), '%Y%m%d') < DATE '2018-05-15' THEN prod_name
+         WHEN strptime(CAST(doi AS VARCHAR), '%Y%m%d') >= DATE '2018-05-15' THEN prod_name_repriced
+    END AS filename,
+    (SELECT CAST(year(end_date_e) AS INTEGER) FROM val_date WHERE period = 201902) AS val_year
+  FROM parts
+)
+"""
+
+
+def _merged_sql(m: str, kind: str = "DECIMAL(18,2)") -> str:
+    return f"CAST(m_{m} + coalesce(v_{m}, 0) AS {kind}) AS {m}"
+
+
+def _split_sql(m: str) -> str:
+    return f"CAST(m_{m} AS DECIMAL(18,2)) AS {m}_a, CAST(coalesce(v_{m}, 0) AS DECIMAL(18,2)) AS {m}_c"
+
+
+MODEL_POINT_BUILD_SQL = with_ctes(
+    NORMALISED_EXTRACT_CTE, NORMALISED_LOOKUPS_CTE, _QUALIFYING_CTE, _STAGED_ROWS_CTE
+) + f"""
+SELECT spcode, age_at_entry,
+  {_merged_sql("annual_prem_b")}, {_merged_sql("annual_prem_xh")}, {_merged_sql("annual_prem_xo")},
+  sub_risk AS annual_prem_xh_pc, 0 AS annual_prem_xo_pc, {_merged_sql("annual_prem")},
+  e_day AS entry_day, e_mo AS entry_month, e_yr AS entry_year, 1 AS init_pols_if,
+  CAST(CASE WHEN pol_trm_age_ind = 1 THEN pol_term - age_at_entry ELSE term END AS INTEGER) AS pol_term_y,
+  CAST(CASE WHEN prm_trm_age_ind = 1 THEN prm_term - age_at_entry ELSE prm_term END AS INTEGER) AS prem_paybl_y,
+  prem_freq, CAST(CASE sex WHEN 'M' THEN 0 WHEN 'F' THEN 1 END AS INTEGER) AS sex,
+  sa_total AS sum_assured, dist, plan AS product, coalesce(rpul_packcode, packcode) AS package_code,
+  CAST(CASE WHEN left(plan, 2) = 'CM' THEN 1 WHEN plan <> 'R1LD' THEN 0
+            WHEN sa_total > 2500000 THEN 1 ELSE 0 END AS INTEGER) AS re_ind,
+  CAST(CASE WHEN left(plan, 2) = 'CM' THEN
+         100.0 * (1.0 - (least(CAST(sa_total AS DOUBLE) / 4, 500000.0)
+                         + least(CAST(sa_total AS DOUBLE) * 0.75, 1500000.0))
+                  / (CAST(sa_total AS DOUBLE) * 2))
+       WHEN plan <> 'R1LD' THEN 0
+       WHEN sa_total > 2500000 THEN
+         CAST((2 * CAST((sa_total - 2500000) * 100 AS HUGEINT) * 1000000 + CAST(sa_total AS HUGEINT))
+              // (2 * CAST(sa_total AS HUGEINT)) AS DOUBLE) / 1000000
+       ELSE 0 END AS DOUBLE) AS rpr_reass_pc,
+  filename, polno, 0 AS loan_int_pc, 0 AS add_term_m, 0 AS gtd_min_db, 0 AS rpr_ridc,
+  'N/A' AS res_code,
+  CAST(CASE WHEN filename = 'U_SULT' THEN 97 WHEN m_annual_prem < 500000 THEN 95 ELSE 97 END
+       AS INTEGER) AS alloc_pc,
+  {_merged_sql("val_units")}, 'N/A' AS csv_code, {_merged_sql("init_sa")},
+  {_merged_sql("no_unit", "DECIMAL(20,6)")}, 0 AS policy_status, 0 AS acc_clm,
+  {_merged_sql("sa_basic")}, spcode AS channel_code,
+  {", ".join(_split_sql(m) for m in SPLIT_MEASURES)},
+  CAST(CASE WHEN e_yr = val_year THEN 1 ELSE 0 END AS INTEGER) AS nb_ind
+FROM finished"""
+
+NEW_BUSINESS_EXTRACT_SQL = f"SELECT * FROM ({MODEL_POINT_BUILD_SQL}) WHERE nb_ind = 1"
+
+SAVINGS_MERGE_SQL = (
+    "SELECT polno, product, package_code, " + ", ".join(MERGED_MEASURES) + ", "
+    + ", ".join(f"{m}_{p}" for m in SPLIT_MEASURES for p in ("a", "c"))
+    + f" FROM ({MODEL_POINT_BUILD_SQL}) WHERE product = 'R7PD'"
+)
+
+PROTECTION_SAVINGS_SPLIT_SQL = (
+    "SELECT polno, product, " + ", ".join(f"{m}, {m}_a, {m}_c" for m in SPLIT_MEASURES)
+    + f" FROM ({MODEL_POINT_BUILD_SQL}) WHERE product = 'R7PD'"
+)

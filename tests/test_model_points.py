@@ -93,3 +93,12 @@ def test_premium_quantiles_within_rank_error(spark, mid_dir):
         for q, est in zip((0.5, 0.99), got[(r["period"], r["plan"])]):
             lo, hi = v[max(0, int((q - 0.01) * len(v)) - 1)], v[min(len(v) - 1, int((q + 0.01) * len(v)) + 1)]
             assert lo <= est <= hi
+
+
+@pytest.mark.parametrize("name", ["model_point_build", "new_business_extract", "savings_merge",
+                                  "protection_savings_split"])
+def test_build_matches_sql(spark, tables_dir, name):
+    from conftest import assert_matches_sql, duck
+
+    sql = getattr(model_points, name.upper() + "_SQL")
+    assert_matches_sql(getattr(model_points, name)(spark, tables_dir), duck(tables_dir), sql)
