@@ -23,7 +23,6 @@ from modelpoints.operators.filters import in_force
 from modelpoints.operators.layout import finish_model_points
 from modelpoints.operators.savings import MERGED_MEASURES, SPLIT_MEASURES
 from modelpoints.operators.valuation import stage_and_enrich
-from modelpoints.plans.policy_reports import _QUALIFYING_CTE
 from modelpoints.plans.sql import (
     DATE_PARTS_CTE,
     LEGACY_AGE_SQL,
@@ -112,8 +111,10 @@ def model_points_all_periods_to(
     months already there and absent from the extract are kept."""
     from modelpoints.sources.sinks import write_partitioned
 
+    from modelpoints.schemas import MODEL_POINT_COLUMNS
+
     write_partitioned(model_points_for(spark, tables_dir, None, cfg, keep_period=True), path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).select("period", *MODEL_POINT_COLUMNS)
 
 
 def model_points_all_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -260,21 +261,46 @@ def model_point_invariants(spark: SparkSession, tables_dir: str, period: int = 2
     return invariant_checks(mp, new_business(mp), cov, cfg)
 
 
-# The month's 53-column model points stated in SQL (DuckDB dialect): every in-force
-# coverage except savings rows and rows without a plan, staged with the legacy rounding,
-# joined to the three lookups, the policy's tier rows and its base sum assured, with
-# each protection row meeting every (equally fanned-out) savings row of its policy.
+# Model points stated in SQL (DuckDB dialect): every in-force coverage except savings
+# rows and rows without a plan, staged with the legacy rounding, joined to the three
+# lookups, the policy's tier rows and its base sum assured, with each protection row
+# meeting every (equally fanned-out) savings row of its policy. Policies are keyed by
+# (period, polno), so the same statement serves one month or all of them; ``live`` is
+# the in-force coverage rows in scope.
+_POLICY_TABLES_CTE = """
+hi AS (SELECT period, polno FROM live WHERE left(plan, 2) = 'HI' AND init_sa >= 10000
+       AND partner = 'SC' AND packcode IN ('RU5', 'RU6')),
+cmr AS (SELECT period, polno FROM live WHERE left(plan, 2) = 'CM' AND partner = 'SC'
+        AND packcode IN ('RU5', 'RU6')),
+qual AS (SELECT period, polno FROM hi INTERSECT SELECT period, polno FROM cmr),
+tier_bases AS (
+  SELECT period, polno,
+    CAST((op + ehp + eop) * CASE mode WHEN 'Y' THEN 1 WHEN 'H' THEN 2 WHEN 'Q' THEN 4 WHEN 'M' THEN 12 END
+         AS DECIMAL(18,2)) AS ap
+  FROM live WHERE substr(plan, 3, 2) = 'LD' AND mode <> 'S' AND partner = 'SC'
+    AND (period, polno) IN (SELECT period, polno FROM qual)),
+tier_riders AS (SELECT period, polno, packcode, init_sa FROM live
+                WHERE left(plan, 2) = 'CM' AND (period, polno) IN (SELECT period, polno FROM qual)),
+tier_rows AS (
+  SELECT r.period, r.polno, CASE
+      WHEN r.init_sa < CASE WHEN 3 * b.ap > 10000000 THEN 10000000 ELSE 3 * b.ap END THEN NULL
+      WHEN b.ap < 500000 THEN r.packcode || 'B'
+      WHEN b.ap >= 2000000 THEN r.packcode || 'D'
+      ELSE r.packcode || 'C' END AS rpul_packcode
+  FROM tier_riders r JOIN tier_bases b ON r.period = b.period AND r.polno = b.polno),
+base_totals AS (
+  SELECT period, polno, CAST(sum(init_sa) AS DECIMAL(18,2)) AS base_init_sa
+  FROM live WHERE substr(plan, 3, 2) IN ('LD', 'PD', 'SD') GROUP BY period, polno
+)
+"""
+
 _STAGED_ROWS_CTE = """
 stg AS (
-  SELECT polno, packcode, plan, partner, mode, sex, CAST(doi AS INTEGER) AS doi,
+  SELECT period, polno, packcode, plan, partner, mode, sex, CAST(doi AS INTEGER) AS doi,
     CAST(dob1 AS INTEGER) AS dob1, CAST(round(init_sa, 0) AS DECIMAL(18,2)) AS init_sa,
     CAST(round(cur_sa, 0) AS DECIMAL(18,2)) AS cur_sa, CAST(floor(op) AS DECIMAL(18,2)) AS op,
     ehp, eop, sub_risk, term, ure_tt_unt, ure_tt_uv
-  FROM cov
-),
-base_totals AS (
-  SELECT polno, CAST(sum(init_sa) AS DECIMAL(18,2)) AS base_init_sa
-  FROM cov WHERE substr(plan, 3, 2) IN ('LD', 'PD', 'SD') GROUP BY polno
+  FROM live
 ),
 joined AS (
   SELECT s.*, dm.dist, um.prod_name, um.prod_name_repriced, um.pol_term, um.pol_trm_age_ind,
@@ -284,8 +310,8 @@ joined AS (
   LEFT JOIN dm ON s.partner = dm.partner
   LEFT JOIN um ON s.packcode = um.packcode AND s.plan = um.product AND dm.dist = um.dist
   LEFT JOIN sp ON dm.dist = sp.dist
-  LEFT JOIN tiers t ON s.polno = t.polno
-  LEFT JOIN base_totals b ON s.polno = b.polno
+  LEFT JOIN tier_rows t ON s.period = t.period AND s.polno = t.polno
+  LEFT JOIN base_totals b ON s.period = b.period AND s.polno = b.polno
 ),
 measured AS (
   SELECT *,
@@ -306,17 +332,17 @@ sav AS (SELECT * FROM measured WHERE plan = 'R7SD'),
 merged AS (
   SELECT p.*,
     """ + ",\n    ".join(f"v.m_{m} AS v_{m}" for m in MERGED_MEASURES) + """
-  FROM prot p LEFT JOIN sav v ON p.polno = v.polno AND p.plan = 'R7PD'
+  FROM prot p LEFT JOIN sav v ON p.period = v.period AND p.polno = v.polno AND p.plan = 'R7PD'
 ),
 """ + DATE_PARTS_CTE.replace("FROM cov", "FROM merged") + """,
 finished AS (
-  SELECT *, """ + LEGACY_AGE_SQL + """ AS age_at_entry,
+  SELECT parts.*, """ + LEGACY_AGE_SQL + """ AS age_at_entry,
     CAST(m_sum_assured + coalesce(v_sum_assured, 0) AS DECIMAL(18,2)) AS sa_total,
     CASE WHEN strptime(CAST(doi AS VARCHAR), '%Y%m%d') < DATE '2018-05-15' THEN prod_name
          WHEN strptime(CAST(doi AS VARCHAR), '%Y%m%d') >= DATE '2018-05-15' THEN prod_name_repriced
     END AS filename,
-    (SELECT CAST(year(end_date_e) AS INTEGER) FROM val_date WHERE period = 201902) AS val_year
-  FROM parts
+    CAST(year(vd.end_date_e) AS INTEGER) AS val_year
+  FROM parts LEFT JOIN val_date vd ON parts.period = vd.period
 )
 """
 
@@ -329,10 +355,12 @@ def _split_sql(m: str) -> str:
     return f"CAST(m_{m} AS DECIMAL(18,2)) AS {m}_a, CAST(coalesce(v_{m}, 0) AS DECIMAL(18,2)) AS {m}_c"
 
 
-MODEL_POINT_BUILD_SQL = with_ctes(
-    NORMALISED_EXTRACT_CTE, NORMALISED_LOOKUPS_CTE, _QUALIFYING_CTE, _STAGED_ROWS_CTE
-) + f"""
-SELECT spcode, age_at_entry,
+def _model_point_sql(all_periods: bool) -> str:
+    live = "live AS (SELECT * FROM cov_all WHERE ppstat = 'IF')" if all_periods else "live AS (SELECT * FROM cov)"
+    return with_ctes(
+        NORMALISED_EXTRACT_CTE, NORMALISED_LOOKUPS_CTE, live, _POLICY_TABLES_CTE, _STAGED_ROWS_CTE
+    ) + f"""
+SELECT {"period, " if all_periods else ""}spcode, age_at_entry,
   {_merged_sql("annual_prem_b")}, {_merged_sql("annual_prem_xh")}, {_merged_sql("annual_prem_xo")},
   sub_risk AS annual_prem_xh_pc, 0 AS annual_prem_xo_pc, {_merged_sql("annual_prem")},
   e_day AS entry_day, e_mo AS entry_month, e_yr AS entry_year, 1 AS init_pols_if,
@@ -362,8 +390,15 @@ SELECT spcode, age_at_entry,
   CAST(CASE WHEN e_yr = val_year THEN 1 ELSE 0 END AS INTEGER) AS nb_ind
 FROM finished"""
 
+
+MODEL_POINT_BUILD_SQL = _model_point_sql(all_periods=False)
+
+MODEL_POINTS_ALL_PERIODS_SQL = _model_point_sql(all_periods=True)
+
 NEW_BUSINESS_EXTRACT_SQL = f"SELECT * FROM ({MODEL_POINT_BUILD_SQL}) WHERE nb_ind = 1"
 
+NEW_BUSINESS_ALL_PERIODS_SQL = f"SELECT * FROM ({MODEL_POINTS_ALL_PERIODS_SQL}) WHERE nb_ind = 1"
+
 SAVINGS_MERGE_SQL = (
     "SELECT polno, product, package_code, " + ", ".join(MERGED_MEASURES) + ", "
     + ", ".join(f"{m}_{p}" for m in SPLIT_MEASURES for p in ("a", "c"))
