@@ -295,6 +295,17 @@ def build_blocker_check(spark: SparkSession, tables_dir: str, period: int = 2019
     return build_blockers(cov).unionByName(ambiguous_valuation_dates(vd)).select("polno", "plan", "doi", "reason")
 
 
+BUILD_BLOCKER_CHECK_SQL = with_ctes(NORMALISED_EXTRACT_CTE) + """
+SELECT polno, plan, doi, 'invalid_doi' AS reason FROM cov
+WHERE doi IS NOT NULL AND NOT coalesce(
+  length(CAST(CAST(doi AS BIGINT) AS VARCHAR)) = 8
+  AND try_strptime(CAST(CAST(doi AS BIGINT) AS VARCHAR), '%Y%m%d') IS NOT NULL, false)
+UNION ALL
+SELECT polno, plan, doi, 'zero_cm_sum_assured' FROM cov WHERE left(plan, 2) = 'CM' AND round(cur_sa, 0) = 0
+UNION ALL
+SELECT NULL, NULL, NULL, 'several_valuation_dates' FROM val_date WHERE period = 201902 HAVING count(*) >= 2"""
+
+
 def duplicate_coverage_keys_report(spark: SparkSession, tables_dir: str, period: int = 201902) -> DataFrame:
     """(polno, plan) pairs held by several in-force rows."""
     return duplicate_coverage_keys(_cov(spark, tables_dir, period)).drop("period")

@@ -33,6 +33,7 @@ REPORTS = {
     "new_business_flag": (er.new_business_flag, er.NEW_BUSINESS_FLAG_SQL),
     "reinsurance_terms": (er.reinsurance_terms, er.REINSURANCE_TERMS_SQL),
     "duplicate_coverage_keys": (er.duplicate_coverage_keys_report, er.DUPLICATE_COVERAGE_KEYS_SQL),
+    "build_blocker_check": (er.build_blocker_check, er.BUILD_BLOCKER_CHECK_SQL),
     "with_distributor": (lr.with_distributor_report, lr.WITH_DISTRIBUTOR_SQL),
     "with_product_model": (lr.with_product_model_report, lr.WITH_PRODUCT_MODEL_SQL),
     "with_channel": (lr.with_channel_report, lr.WITH_CHANNEL_SQL),

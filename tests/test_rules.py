@@ -100,3 +100,29 @@ def test_annualised_premium_nulls(spark):
     got = df.select(amounts.annualise(
         amounts.modal_total(F.col("op"), F.col("ehp"), F.col("eop")), F.col("f"))).collect()
     assert [r[0] for r in got] == [Decimal("1221.00"), None]
+
+
+def test_build_blockers_on_built_rows(spark):
+    import datetime as dt
+
+    from modelpoints.operators.quality import ambiguous_valuation_dates, build_blockers
+
+    # Made-up coverage rows: two impossible entry dates, a CM rider whose sum rounds to
+    # zero, one that rounds to one, and ordinary rows.
+    rows = [
+        (201902, "UL0000000001", "R1LD", Decimal(20190230), Decimal("100.00")),
+        (201902, "UL0000000002", "R1LD", Decimal(20181301), Decimal("100.00")),
+        (201902, "UL0000000003", "CM01", Decimal(20180101), Decimal("0.49")),
+        (201902, "UL0000000003", "CM01", Decimal(20180101), Decimal("0.49")),
+        (201902, "UL0000000004", "CM02", Decimal(20180101), Decimal("0.50")),
+        (201902, "UL0000000005", "R1LD", None, Decimal("0")),
+        (201902, "UL0000000006", "HI01", Decimal(20160229), None),
+    ]
+    cov = spark.createDataFrame(rows, "period int, polno string, plan string, doi decimal(8,0), cur_sa decimal(18,2)")
+    got = sorted((r["polno"], r["reason"]) for r in build_blockers(cov).collect())
+    assert got == [("UL0000000001", "invalid_doi"), ("UL0000000002", "invalid_doi"),
+                   ("UL0000000003", "zero_cm_sum_assured"), ("UL0000000003", "zero_cm_sum_assured")]
+    vd = spark.createDataFrame([(201902, dt.date(2019, 2, 28)), (201902, dt.date(2019, 2, 27)),
+                                (201901, dt.date(2019, 1, 31))], "period int, end_date_e date")
+    amb = ambiguous_valuation_dates(vd).collect()
+    assert [(r["period"], r["polno"], r["reason"]) for r in amb] == [(201902, None, "several_valuation_dates")]
