@@ -321,3 +321,26 @@ def standardized_coverages(spark: SparkSession, tables_dir: str, period: int = 2
     """In-force coverages staged for the build (see ``standardize_coverages``)."""
     lk = load_lookups(spark, tables_dir)
     return standardize_coverages(_cov(spark, tables_dir, period), lk.dist_model, RunConfig(period=period))
+
+
+STANDARDIZED_COVERAGES_SQL = with_ctes(
+    NORMALISED_EXTRACT_CTE,
+    """dm AS (SELECT upper(rtrim(partner)) AS partner, upper(rtrim(dist)) AS dist FROM ul_dist_model)""",
+    """staged AS (
+  SELECT c.period, c.polno, c.packcode, c.plan, CAST(c.doi AS INTEGER) AS doi,
+    CAST(c.dob1 AS INTEGER) AS dob1, CAST(round(c.init_sa, 0) AS DECIMAL(18,2)) AS init_sa,
+    CAST(round(c.cur_sa, 0) AS DECIMAL(18,2)) AS cur_sa, c.term AS coverterm, c.term2 AS payterm,
+    c.ppstat, CAST(c.iss_dte AS INTEGER) AS iss_dte, CAST(c.eff_dte AS INTEGER) AS eff_dte,
+    CAST(c.key_dte AS INTEGER) AS key_dte,
+    CAST(CASE c.sex WHEN 'M' THEN 0 WHEN 'F' THEN 1 END AS INTEGER) AS sex,
+    """ + PREM_FREQ_SQL.replace("mode", "c.mode").replace("plan", "c.plan") + """ AS prem_freq,
+    CAST(c.next_due AS INTEGER) AS next_due, CAST(floor(c.op) AS DECIMAL(18,2)) AS op, c.ehp,
+    c.sub_risk, c.eop, CAST(c.exp_dte AS INTEGER) AS exp_dte, c.ure_coi, c.ure_tt_unt AS unit,
+    c.att_age AS age, c.ure_tt_uv AS val_units_a, dm.dist, c.branchcode,
+    CASE right(c.plan, 2) WHEN 'LD' THEN 'Basic' WHEN 'ID' THEN 'Increase' WHEN 'TD' THEN 'Topup'
+      WHEN 'LA' THEN 'Basic-ADB' WHEN 'LT' THEN 'Basic-TPD' END AS component
+  FROM cov c LEFT JOIN dm ON c.partner = dm.partner
+)""",
+    DATE_PARTS_CTE.replace("FROM cov", "FROM staged"),
+) + "SELECT * FROM parts"
+

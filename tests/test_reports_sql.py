@@ -34,6 +34,7 @@ REPORTS = {
     "reinsurance_terms": (er.reinsurance_terms, er.REINSURANCE_TERMS_SQL),
     "duplicate_coverage_keys": (er.duplicate_coverage_keys_report, er.DUPLICATE_COVERAGE_KEYS_SQL),
     "build_blocker_check": (er.build_blocker_check, er.BUILD_BLOCKER_CHECK_SQL),
+    "standardized_coverages": (er.standardized_coverages, er.STANDARDIZED_COVERAGES_SQL),
     "with_distributor": (lr.with_distributor_report, lr.WITH_DISTRIBUTOR_SQL),
     "with_product_model": (lr.with_product_model_report, lr.WITH_PRODUCT_MODEL_SQL),
     "with_channel": (lr.with_channel_report, lr.WITH_CHANNEL_SQL),
