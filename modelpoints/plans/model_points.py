@@ -409,3 +409,28 @@ PROTECTION_SAVINGS_SPLIT_SQL = (
     "SELECT polno, product, " + ", ".join(f"{m}, {m}_a, {m}_c" for m in SPLIT_MEASURES)
     + f" FROM ({MODEL_POINT_BUILD_SQL}) WHERE product = 'R7PD'"
 )
+
+
+def _month_end_counts_sql() -> str:
+    from modelpoints.plans.policy_reports import (
+        BASE_SUM_ASSURED_SQL,
+        COMMISSION_PACKAGES_SQL,
+        ORPHAN_SAVINGS_REPORT_SQL,
+    )
+
+    parts = {
+        "base_sum_assured": BASE_SUM_ASSURED_SQL,
+        "commission_packages": COMMISSION_PACKAGES_SQL,
+        "model_points": MODEL_POINT_BUILD_SQL,
+        "new_business": NEW_BUSINESS_EXTRACT_SQL,
+        "orphan_savings": ORPHAN_SAVINGS_REPORT_SQL,
+    }
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS \"table\", CAST(count(*) AS BIGINT) AS \"rows\" FROM ({sql})"
+        for name, sql in parts.items()
+    )
+
+
+# Row counts of the tables the month-end run stores.
+MONTH_END_MODEL_POINT_RUN_SQL = _month_end_counts_sql()
+
