@@ -38,15 +38,16 @@ def check_schema(found: T.StructType, declared: T.StructType, name: str) -> None
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema after checking the stored one matches.
+    """Read a table and check its stored schema against the declared one.
 
-    The check reads only Parquet footers. The declared schema then fixes column order
-    and types for every later step.
+    The folder is listed once and only Parquet footers are read for the check; the
+    declared columns are then selected by name, which fixes column order for every
+    later step and prunes any extra stored columns.
     """
     declared = schemas.TABLES[name]
-    path = table_path(tables_dir, name)
-    check_schema(spark.read.parquet(path).schema, declared, name)
-    return spark.read.schema(declared).parquet(path)
+    df = spark.read.parquet(table_path(tables_dir, name))
+    check_schema(df.schema, declared, name)
+    return df.select(*[F.col(f.name) for f in declared.fields])
 
 
 def read_snapshot(
