@@ -63,15 +63,35 @@ def merge_savings(df: DataFrame, product_col: str = "product") -> DataFrame:
 
 
 def savings_only_policies(cov: DataFrame) -> DataFrame:
-    """(period, polno) with a savings row and no protection row; set semantics."""
-    sd = cov.where(F.col("plan") == SAVINGS_PLAN).select(*KEYS)
-    pd = cov.where(F.col("plan") == PROTECTION_PLAN).select(*KEYS)
-    return sd.subtract(pd)
+    """(period, polno) with a savings row and no protection row; set semantics.
 
+    One pass counts both kinds of row per policy (a partial aggregation, so a large
+    policy is reduced before the shuffle) instead of a distinct and an anti-join.
+    """
+    plan = F.col("plan")
+    return (
+        cov.where(plan.isin(PROTECTION_PLAN, SAVINGS_PLAN))
+        .groupBy(*KEYS)
+        .agg(
+            F.count(F.when(plan == SAVINGS_PLAN, 1)).alias("_sd"),
+            F.count(F.when(plan == PROTECTION_PLAN, 1)).alias("_pd"),
+        )
+        .where((F.col("_sd") > 0) & (F.col("_pd") == 0))
+        .select(*KEYS)
+    )
+
+
+def orphan_savings(cov: DataFrame, max_broadcast_rows: int = 1_000_000) -> DataFrame:
+    """Every in-force row of the savings-only policies, which the merge would drop.
+
+    The policy list is usually short: when a count shows it within
+    ``max_broadcast_rows`` it is broadcast and the coverage rows are filtered where
+    they are read, without a shuffle; a longer list takes a shuffle join.
+    """
+    from modelpoints.sources.tables import bounded_broadcast
 
-def orphan_savings(cov: DataFrame) -> DataFrame:
-    """Every in-force row of the savings-only policies, which the merge would drop."""
-    return cov.join(savings_only_policies(cov), list(KEYS), "left_semi").select(*cov.columns)
+    orphans = bounded_broadcast(savings_only_policies(cov), max_broadcast_rows)
+    return cov.join(orphans, list(KEYS), "left_semi").select(*cov.columns)
 
 
 def savings_fanout(cov: DataFrame) -> DataFrame:
