@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from modelpoints.functions import amounts, codes
 from modelpoints.operators.filters import in_force
 from modelpoints.sources import load_lookups, read_snapshot
+from modelpoints.sources.tables import bounded_broadcast
 
 # Relative standard deviation of the distinct-count sketch; 0.01 keeps estimates well
 # inside a 5% error.
 DISTINCT_RSD = 0.01
+# Largest partner-to-distributor table that is broadcast; beyond it the join shuffles.
+BROADCAST_MAX_ROWS = 1_000_000
 # Accuracy of the quantile sketch: rank error about 1/accuracy of the rows.
 QUANTILE_ACCURACY = 10_000
 
@@ -25,8 +28,8 @@ def approx_distinct_policies_by_channel(spark: SparkSession, tables_dir: str) ->
     """Estimated distinct in-force policies per month and distributor."""
     lk = load_lookups(spark, tables_dir)
     cov = in_force(read_snapshot(spark, tables_dir)).select("period", "polno", "partner")
-    dm = lk.dist_model.select("partner", "dist").distinct()
-    joined = cov.join(F.broadcast(dm), "partner", "left")
+    dm = bounded_broadcast(lk.dist_model.select("partner", "dist").distinct(), BROADCAST_MAX_ROWS)
+    joined = cov.join(dm, "partner", "left")
     return joined.groupBy("period", "dist").agg(
         F.approx_count_distinct("polno", DISTINCT_RSD).cast("double").alias("policies_est")
     )
