@@ -41,9 +41,11 @@ def shared_dir(spark: SparkSession) -> str:
     gets a fresh folder of its own, which is then registered as the checkpoint folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.sparkContext.getCheckpointDir()
     if configured:
+        if not current:
+            spark.sparkContext.setCheckpointDir(configured)
         return configured
-    current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     master = spark.sparkContext.master

@@ -15,16 +15,18 @@ def write_replacing(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, column: str = "period") -> None:
-    """Replace only the partitions of ``column`` that ``df`` holds; keep the others.
+def write_partitioned(df: DataFrame, path: str, column: str | list[str] = "period") -> None:
+    """Replace only the partitions (of ``column``, or of several columns) that ``df``
+    holds; keep the others.
 
     Dynamic partition overwrite stages the new files and swaps whole partitions in at
     commit, so a rerun after a failure leaves the same table.
     """
+    columns = [column] if isinstance(column, str) else list(column)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column)
+        .partitionBy(*columns)
         .parquet(path)
     )
 
