@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) shared by the reports' own SQL statements.
+"""SQL (DuckDB dialect) shared by the statements that state what each report returns.
 
 Each report module keeps the SQL that states what its report returns next to the
 report's code; tests run that SQL in DuckDB over the same Parquet tables (registered
