@@ -28,6 +28,7 @@ from modelpoints.plans.sql import (
     with_ctes,
 )
 from modelpoints.sources import load_lookups, read_snapshot, read_table
+from modelpoints.sources.tables import bounded_broadcast
 
 
 def _cov(spark: SparkSession, tables_dir: str, period: int) -> DataFrame:
@@ -344,3 +345,35 @@ STANDARDIZED_COVERAGES_SQL = with_ctes(
     DATE_PARTS_CTE.replace("FROM cov", "FROM staged"),
 ) + "SELECT * FROM parts"
 
+
+def key_date_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month of the extract: its valuation date, the in-force rows and how many of
+    them carry another key date (month end). The build takes the valuation year from
+    the valuation-date table only, so a month whose rows disagree with it, or that has
+    no valuation date, would be valued against the wrong year."""
+    cfg = RunConfig()
+    cov = in_force(read_snapshot(spark, tables_dir))
+    vd = valuation_dates(read_table(spark, tables_dir, "val_date")).select(
+        "period", F.col("_val_end").alias("end_date_e")
+    )
+    key = dates.as_int(F.col("key_dte"))
+    end = F.date_format(F.col("end_date_e"), "yyyyMMdd").cast("int")
+    joined = cov.select("period", key.alias("key")).join(
+        bounded_broadcast(vd, cfg.broadcast_max_rows), "period", "left"
+    )
+    return joined.groupBy("period").agg(
+        F.max("end_date_e").alias("end_date_e"),
+        F.count("*").cast("bigint").alias("in_force_rows"),
+        F.count(F.when(~F.col("key").eqNullSafe(end), 1)).cast("bigint").alias("other_key_date_rows"),
+    )
+
+
+KEY_DATE_CONSISTENCY_SQL = with_ctes(NORMALISED_EXTRACT_CTE) + """
+SELECT c.period, max(v.end_date_e) AS end_date_e, CAST(count(*) AS BIGINT) AS in_force_rows,
+  CAST(count(*) FILTER (WHERE CAST(c.key_dte AS INTEGER) IS DISTINCT FROM
+       CAST(strftime(v.end_date_e, '%Y%m%d') AS INTEGER)) AS BIGINT) AS other_key_date_rows
+FROM cov_all c
+LEFT JOIN (SELECT period, max(end_date_e) AS end_date_e FROM val_date GROUP BY period) v ON c.period = v.period
+WHERE c.ppstat = 'IF'
+GROUP BY c.period"""
+

@@ -132,6 +132,21 @@ def new_business_all_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mp.where(F.col("nb_ind") == 1)
 
 
+def model_point_totals_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month and product: model points and the totals of annual premium, sum
+    assured, initial sum assured and unit value, the figures a valuation team
+    reconciles against the ledger. Partial aggregation keeps a product with most of
+    the rows as cheap as the others."""
+    mp = model_points_for(spark, tables_dir, None, RunConfig(), keep_period=True)
+    return mp.groupBy("period", "product").agg(
+        F.count("*").cast("bigint").alias("model_points"),
+        F.sum("annual_prem").alias("annual_prem"),
+        F.sum("sum_assured").alias("sum_assured"),
+        F.sum("init_sa").alias("init_sa"),
+        F.sum("val_units").alias("val_units"),
+    )
+
+
 def month_end_run(
     spark: SparkSession, tables_dir: str, out_dir: str, cfg: RunConfig = RunConfig()
 ) -> dict[str, str]:
@@ -434,3 +449,8 @@ def _month_end_counts_sql() -> str:
 # Row counts of the tables the month-end run stores.
 MONTH_END_MODEL_POINT_RUN_SQL = _month_end_counts_sql()
 
+MODEL_POINT_TOTALS_BY_PRODUCT_SQL = f"""
+SELECT period, product, CAST(count(*) AS BIGINT) AS model_points, sum(annual_prem) AS annual_prem,
+  sum(sum_assured) AS sum_assured, sum(init_sa) AS init_sa, sum(val_units) AS val_units
+FROM ({MODEL_POINTS_ALL_PERIODS_SQL}) GROUP BY period, product"""
+

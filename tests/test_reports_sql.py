@@ -35,6 +35,7 @@ REPORTS = {
     "duplicate_coverage_keys": (er.duplicate_coverage_keys_report, er.DUPLICATE_COVERAGE_KEYS_SQL),
     "build_blocker_check": (er.build_blocker_check, er.BUILD_BLOCKER_CHECK_SQL),
     "standardized_coverages": (er.standardized_coverages, er.STANDARDIZED_COVERAGES_SQL),
+    "key_date_consistency": (er.key_date_consistency, er.KEY_DATE_CONSISTENCY_SQL),
     "with_distributor": (lr.with_distributor_report, lr.WITH_DISTRIBUTOR_SQL),
     "with_product_model": (lr.with_product_model_report, lr.WITH_PRODUCT_MODEL_SQL),
     "with_channel": (lr.with_channel_report, lr.WITH_CHANNEL_SQL),
@@ -75,3 +76,25 @@ def test_report_matches_sql(spark, data_root, tables, name):
     tables_dir = os.path.join(data_root, tables)
     report, sql = REPORTS[name]
     assert_matches_sql(report(spark, tables_dir), duck(tables_dir), sql)
+
+
+def test_key_date_consistency_finds_other_dates(spark, small_dir, tmp_path):
+    from decimal import Decimal
+
+    from pyspark.sql import functions as F
+
+    from modelpoints.sources import read_table
+
+    # Made-up variant of the small tables: some key dates moved a day earlier, one
+    # month's valuation date removed.
+    tables = str(tmp_path)
+    ext = read_table(spark, small_dir, "struc_ul")
+    moved = F.when((F.col("period") == 201902) & F.col("polno").endswith("1"),
+                   F.lit(Decimal(20190227)).cast("decimal(8,0)")).otherwise(F.col("key_dte"))
+    ext.withColumn("key_dte", moved).write.parquet(f"{tables}/struc_ul.parquet")
+    read_table(spark, small_dir, "val_date").where("period <> 201812").write.parquet(f"{tables}/val_date.parquet")
+    got = {r["period"]: r for r in er.key_date_consistency(spark, tables).collect()}
+    assert got[201902]["other_key_date_rows"] > 0
+    assert got[201812]["end_date_e"] is None
+    assert got[201812]["other_key_date_rows"] == got[201812]["in_force_rows"]
+    assert_matches_sql(er.key_date_consistency(spark, tables), duck(tables), er.KEY_DATE_CONSISTENCY_SQL)
