@@ -62,6 +62,7 @@ REPORTS = {
     "savings_only_policies": (pr.savings_only_policies, pr.SAVINGS_ONLY_POLICIES_SQL),
     "orphan_savings_report": (pr.orphan_savings_report, pr.ORPHAN_SAVINGS_REPORT_SQL),
     "riders_without_base": (pr.riders_without_base, pr.RIDERS_WITHOUT_BASE_SQL),
+    "policy_month_transitions": (pr.policy_month_transitions, pr.POLICY_MONTH_TRANSITIONS_SQL),
     "premium_validation": (pc.premium_validation, pc.PREMIUM_VALIDATION_SQL),
     "premium_validation_all_periods": (pc.premium_validation_all_periods, pc.PREMIUM_VALIDATION_ALL_PERIODS_SQL),
     "gmdt_null_rows": (pc.gmdt_null_rows, pc.GMDT_NULL_ROWS_SQL),
