@@ -98,7 +98,7 @@ def test_premium_quantiles_within_rank_error(spark, mid_dir):
 @pytest.mark.parametrize("name", ["model_point_build", "new_business_extract", "savings_merge",
                                   "protection_savings_split", "model_points_all_periods",
                                   "new_business_all_periods", "month_end_model_point_run",
-                                  "model_point_totals_by_product"])
+                                  "model_point_totals_by_product", "model_point_invariants"])
 def test_build_matches_sql(spark, tables_dir, name):
     from conftest import assert_matches_sql, duck
 
