@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from modelpoints.llm import decontamination, mixing, quality, sharding
+from modelpoints.llm import decontamination, mixing, order_minhash, quality, sharding
 from modelpoints.llm.text import words
 
 
@@ -60,3 +60,10 @@ def benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate class of every document."""
+    return order_minhash.duplicate_classes(table(spark, tables_dir, "documents")).select(
+        "doc_id", "class_id", "class_size", "first"
+    )
