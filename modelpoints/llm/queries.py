@@ -2,9 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
-
-from modelpoints.llm import decontamination, mixing, order_minhash, quality, sharding
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+
+from modelpoints.llm import (
+    context_tree,
+    decontamination,
+    language_id,
+    mixing,
+    order_minhash,
+    quality,
+    sharding,
+    token_files,
+)
+from modelpoints.session import run_dir
 from modelpoints.llm.text import words
 
 
@@ -67,3 +79,43 @@ def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return order_minhash.duplicate_classes(table(spark, tables_dir, "documents")).select(
         "doc_id", "class_id", "class_size", "first"
     )
+
+
+def write_document_tokens(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """Write the token ids of ``docs`` to ORC files and return the stored rows.
+
+    ``tokenizer`` is a tokenizers file, by default word_bpe_49k.json in the folder that the
+    environment variable TOKENIZER_DIR names.
+    """
+    spark = docs.sparkSession
+    path = run_dir(spark, "token-files")
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_files.write_tokens(docs, path, token_files.read_tokenizer(tokenizer), end_id=2)
+    return token_files.read_tokens(spark, path)
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document's token ids stand in the stored sequence, with their checksum."""
+    return token_files.token_index(write_document_tokens(table(spark, tables_dir, "documents")))
+
+
+def _fold(folds: int) -> Column:
+    """Fold of a document by its id; rows without an id are in fold 0."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds, F.lit(0))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document; a tenth of the documents is held out of training."""
+    docs = table(spark, tables_dir, "documents")
+    return context_tree.score_texts(docs, train=_fold(10) != 0).select(
+        "doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+        "base_score", "score", "n_bytes",
+    )
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict every document's language; a fifth of the documents is held out of training."""
+    docs = table(spark, tables_dir, "documents")
+    return language_id.identify(docs, train=_fold(5) != 0).select(
+        "doc_id", (~F.col("trained")).alias("held_out"), "lang_pred", "score"
+    )
