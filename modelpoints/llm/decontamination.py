@@ -187,3 +187,16 @@ def contamination(
         F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),
     )
+
+
+def without_benchmark(docs: DataFrame, items: DataFrame, id: str = "doc_id", text: str = "text", **columns) -> DataFrame:
+    """The rows of ``docs`` that share no window with the benchmark."""
+    hit = stored(
+        contamination(docs, items, id, text, **columns)
+        .where("n_hit > 0")
+        .select(F.col(id).alias("_id"), F.col("key").alias("_key"))
+        .distinct(),
+        "contaminated",
+    )
+    same = F.col(id).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_key"))
+    return docs.join(broadcast_if_small(hit), same, "left_anti")

@@ -7,17 +7,20 @@ document id let a reader skip stripes, and stripes can be read in parallel.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
-import pandas as pd
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from modelpoints.llm.staging import stored
 
 # Words whose ids a task remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 1_000_000
+_ASCII_WORD = re.compile(r"([A-Za-z]+)([.,;:!?]?)")
 
 
 def read_tokenizer(path: str) -> str:
@@ -26,27 +29,62 @@ def read_tokenizer(path: str) -> str:
         return file.read()
 
 
-def _encoder(tokenizer: str, end_id: int):
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+class WordEncoder:
+    """Encodes whole texts, each distinct word once.
+
+    Holds for tokenizers that break at blanks and drop them. If one also lower-cases and parts
+    letters from punctuation, an English word goes straight to its merge rules, with or
+    without a capital or a mark behind it.
+    """
+
+    def __init__(self, tokenizer: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        model = Tokenizer.from_str(tokenizer)
-        known: dict[str, list[int]] = {}
+        self.whole = Tokenizer.from_str(tokenizer)
+        self.known: dict[str, tuple[int, ...]] = {}
+        self.parts: dict[str, tuple[int, ...]] = {"": ()}
+        ids = [e.ids for e in self.whole.encode_batch(["Probe,", "probe", ","], add_special_tokens=False)]
+        self.plain = ids[0] == ids[1] + ids[2] and self._merge("probe") == tuple(ids[1])
+
+    def _merge(self, word: str) -> tuple[int, ...]:
+        return tuple([token.id for token in self.whole.model.tokenize(word)])
+
+    def _learn(self, words: set[str]) -> None:
+        others, known, parts = [], self.known, self.parts
+        for word in words:
+            found = self.plain and _ASCII_WORD.fullmatch(word)
+            if not found:
+                others.append(word)
+                continue
+            letters, mark = found[1].lower(), found[2]
+            for part in (letters, mark):
+                if part not in parts:
+                    parts[part] = self._merge(part)
+            known[word] = parts[letters] + parts[mark]
+        for word, found in zip(others, self.whole.encode_batch_fast(others, add_special_tokens=False)):
+            known[word] = tuple(found.ids)
+
+    def encode(self, text: str) -> list[int]:
+        words = text.replace("\n", " ").split(" ")
+        new = set(words).difference(self.known)
+        if new:
+            if len(self.known) + len(new) > REMEMBERED_WORDS:
+                self.known, self.parts, new = {}, {"": ()}, set(words)
+            self._learn(new)
+        return list(chain.from_iterable(map(self.known.__getitem__, words)))
+
+
+def _encoder(tokenizer: str, end_id: int):
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = WordEncoder(tokenizer)
         for batch in batches:
-            rows = []
-            for text in batch.column("text").to_pylist():
-                words = (text or "").split(" ")
-                new = list({word for word in words if word not in known})
-                if len(known) + len(new) > REMEMBERED_WORDS:
-                    known, new = {}, list(set(words))
-                for word, found in zip(new, model.encode_batch(new, add_special_tokens=False)):
-                    known[word] = found.ids
-                ids = [i for word in words for i in known[word]]
-                ids.append(end_id)
-                rows.append(pa.array(ids, pa.int32()))
-            offsets = pa.array([0, *pd.Series([len(r) for r in rows]).cumsum()], pa.int32())
-            tokens = pa.ListArray.from_arrays(offsets, pa.concat_arrays(rows)) if rows else pa.array([], pa.list_(pa.int32()))
+            ids = [
+                np.array([*encoder.encode(text or ""), end_id], np.int32)
+                for text in batch.column("text").to_pylist()
+            ]
+            offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+            tokens = pa.ListArray.from_arrays(offsets, np.concatenate([*ids, np.zeros(0, np.int32)]))
             yield pa.RecordBatch.from_arrays([batch.column("id"), tokens], ["id", "tokens"])
 
     return encode
@@ -57,20 +95,18 @@ def write_tokens(
 ) -> None:
     """Encode every whole text, end it with ``end_id`` and write (id, tokens, place) to ``path``.
 
-    ``tokenizer`` is the text of a tokenizers file whose pre-tokenizer breaks at blanks and
-    drops them; each distinct word is then encoded once. Rows are sorted by ``id``, nulls
-    first; ``place`` rises with that order over all files. A null text is an empty one.
+    ``tokenizer`` is the text of a tokenizers file; see ``WordEncoder``. Rows are sorted by
+    ``id``, nulls first; ``place`` rises with that order over all files. A null text is an
+    empty one.
     """
     id_type = docs.schema[id].dataType.simpleString()
-    encoded = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).mapInArrow(
-        _encoder(tokenizer, end_id),
-        f"id {id_type}, tokens array<int>",
-    )
-    # Sorting samples its input first; the stored table saves encoding the texts twice.
+    # A stated number of ranges keeps Spark from merging them: encoding is slow for its bytes.
+    ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        stored(encoded, "tokens")
-        .repartitionByRange("id")
+        docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
+        .repartitionByRange(ranges, "id")
         .sortWithinPartitions("id")
+        .mapInArrow(_encoder(tokenizer, end_id), f"id {id_type}, tokens array<int>")
         .withColumn("place", F.monotonically_increasing_id())
         .withColumnRenamed("id", id)
         .write.option("orc.bloom.filter.columns", id)
