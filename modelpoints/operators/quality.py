@@ -16,7 +16,7 @@ from modelpoints.operators.filters import exclude_plans
 def rows_with_nulls(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Rows with a null in any of ``columns`` (default: every column of ``df``)."""
     cols = columns if columns is not None else df.columns
-    return df.where(reduce(or_, [F.col(c).isNull() for c in cols], F.lit(False)))
+    return df.where(reduce(or_, [F.col(f"`{c}`").isNull() for c in cols], F.lit(False)))
 
 
 def non_positive_premiums(df: DataFrame, column: str = "annual_prem") -> DataFrame:

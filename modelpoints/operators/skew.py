@@ -15,23 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def hot_keys(
-    df: DataFrame, keys: Sequence[str], rows_per_task: int, max_keys: int = 10_000
-) -> DataFrame | None:
+def hot_keys(df: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataFrame | None:
     """Keys of ``df`` with at least ``rows_per_task`` rows and how many splits each
     needs, as a small broadcast table; None when there are none.
 
-    The count is a partial aggregation, so the hot keys themselves do not skew it. At
-    most ``max_keys`` keys (the largest) are returned, which bounds the broadcast.
+    The count is a partial aggregation, so the hot keys themselves do not skew it. There
+    are at most as many hot keys as ``df`` has times ``rows_per_task`` rows.
     """
-    counts = (
-        df.groupBy(*keys)
-        .count()
-        .where(F.col("count") >= rows_per_task)
-        .orderBy(F.desc("count"))
-        .limit(max_keys)
-    )
-    rows = counts.collect()
+    rows = df.groupBy(*keys).count().where(F.col("count") >= rows_per_task).collect()
     if not rows:
         return None
     fields = [df.schema[k] for k in keys]
@@ -50,26 +41,24 @@ def salted_left_join(
     right: DataFrame,
     keys: Sequence[str],
     rows_per_task: int,
-    max_hot_keys: int = 10_000,
     key_source: DataFrame | None = None,
 ) -> DataFrame:
     """``left.join(right, keys, "left")`` with hot keys of ``left`` split over tasks.
 
-    Each hot row gets a salt in [0, splits) from a hash of its row id, and every
-    ``right`` row of a hot key is copied once per salt, so the result equals the plain
-    left join. ``left`` should come straight from a scan (no shuffle before it) so the
-    row ids, and so the salts, are the same if a task is recomputed. Hot keys are
-    counted on ``key_source`` (default ``left``), which needs only the key columns.
+    Each hot row gets a salt in [0, splits) from a hash of its own columns, so a
+    recomputed task gives the same salts, and every ``right`` row of a hot key is copied
+    once per salt; the result equals the plain left join. Hot keys are counted on
+    ``key_source`` (default ``left``), which needs only the key columns.
     """
     keys = list(keys)
     counted = (key_source if key_source is not None else left).select(*keys)
-    hot = hot_keys(counted, keys, rows_per_task, max_hot_keys)
+    hot = hot_keys(counted, keys, rows_per_task)
     if hot is None:
         return left.join(right, keys, "left")
     salted_left = left.join(hot, keys, "left").withColumn(
         "_salt",
         F.when(F.col("_splits").isNull(), F.lit(0))
-        .otherwise(F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.col("_splits")))
+        .otherwise(F.pmod(F.xxhash64(*left.columns), F.col("_splits")))
         .cast("int"),
     ).drop("_splits")
     salted_right = right.join(hot, keys, "left").withColumn(

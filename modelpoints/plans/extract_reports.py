@@ -72,8 +72,8 @@ EXCLUDE_SAVINGS_ROWS_SQL = with_ctes(NORMALISED_EXTRACT_CTE) + (
 
 
 def extract_null_rows(spark: SparkSession, tables_dir: str, period: int = 201902) -> DataFrame:
-    """In-force rows with a null in any column."""
-    return rows_with_nulls(_cov(spark, tables_dir, period))
+    """In-force rows with a null in any column that the extract has, declared or not."""
+    return rows_with_nulls(in_force(read_snapshot(spark, tables_dir, period, undeclared=True)))
 
 
 EXTRACT_NULL_ROWS_SQL = with_ctes(NORMALISED_EXTRACT_CTE) + (

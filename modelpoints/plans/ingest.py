@@ -7,15 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelpoints.sources import read_snapshot, write_month_partition
+from modelpoints.schemas import STRUC_UL
+from modelpoints.sources import check_files, read_snapshot, write_month_partition
 
 
 def ingest_month(spark: SparkSession, tables_dir: str, table_path: str, period: int = 201902) -> DataFrame:
     """Replace month ``period`` of the coverage table at ``table_path`` with the
     extract's rows of that month (declared schema, normalised codes); other months
-    stay. Rerunning, also after a stop, leaves the same table."""
+    stay. Rerunning, also after a stop, leaves the same table. A file of the extract
+    that lacks a column or stores it with another type fails the load by name."""
+    check_files(spark, tables_dir, "struc_ul")
     write_month_partition(read_snapshot(spark, tables_dir, period), table_path, period)
-    return spark.read.parquet(table_path).where(F.col("period") == period)
+    return spark.read.schema(STRUC_UL).parquet(table_path).where(F.col("period") == period)
 
 
 def snapshot_ingest(spark: SparkSession, tables_dir: str, period: int = 201902) -> DataFrame:

@@ -51,8 +51,10 @@ def build_model_points(
 
 def new_business(model_points: DataFrame) -> DataFrame:
     """Model points that entered in the valuation year, ordered by product file name
-    (nulls first)."""
-    return model_points.where(F.col("nb_ind") == 1).orderBy(F.col("filename").asc_nulls_first())
+    (nulls first). The further keys let one name span several tasks of the sort."""
+    return model_points.where(F.col("nb_ind") == 1).orderBy(
+        F.col("filename").asc_nulls_first(), "polno", "product"
+    )
 
 
 def _inputs(spark: SparkSession, tables_dir: str, period: int | None, cfg: RunConfig):
@@ -80,8 +82,14 @@ def model_point_build(spark: SparkSession, tables_dir: str, period: int = 201902
 
 
 def new_business_extract(spark: SparkSession, tables_dir: str, period: int = 201902) -> DataFrame:
-    """Model points of the month that entered in the valuation year."""
-    return new_business(model_point_build(spark, tables_dir, period))
+    """Store the month's new business in order of the product file names and return the
+    stored table in that order."""
+    from modelpoints.session import run_dir
+    from modelpoints.sources.sinks import write_new_table
+
+    path = os.path.join(run_dir(spark, "new_business"), "new_business")
+    write_new_table(new_business(model_point_build(spark, tables_dir, period)), path)
+    return new_business(spark.read.parquet(path))
 
 
 def savings_merge(spark: SparkSession, tables_dir: str, period: int = 201902) -> DataFrame:
@@ -269,11 +277,13 @@ def model_point_invariants(spark: SparkSession, tables_dir: str, period: int = 2
     from modelpoints.sources.sinks import write_new_table
 
     cfg = RunConfig(period=period)
-    path = os.path.join(run_dir(spark, "model_point_invariants"), "model_points")
+    folder = run_dir(spark, "model_point_invariants")
+    path, nb_path = os.path.join(folder, "model_points"), os.path.join(folder, "new_business")
     write_new_table(model_point_build(spark, tables_dir, period), path)
     mp = spark.read.parquet(path)
+    write_new_table(new_business(mp), nb_path)
     cov = in_force(read_snapshot(spark, tables_dir, period))
-    return invariant_checks(mp, new_business(mp), cov, cfg)
+    return invariant_checks(mp, spark.read.parquet(nb_path), cov, cfg)
 
 
 # Model points stated in SQL (DuckDB dialect): every in-force coverage except savings

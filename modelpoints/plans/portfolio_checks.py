@@ -29,7 +29,7 @@ PREMIUM_VALIDATION_ALL_PERIODS_SQL = f"SELECT {GMDT_COLUMNS_SQL} FROM gmdt WHERE
 
 def gmdt_null_rows(spark: SparkSession, tables_dir: str, period: int = 201812) -> DataFrame:
     """Rows of the month with a null in any column."""
-    return rows_with_nulls(read_gmdt(spark, tables_dir, period))
+    return rows_with_nulls(read_gmdt(spark, tables_dir, period, undeclared=True))
 
 
 GMDT_NULL_ROWS_SQL = f"SELECT {GMDT_COLUMNS_SQL} FROM gmdt WHERE period = 201812 AND (" + " OR ".join(

@@ -2,6 +2,7 @@
 
 from modelpoints.sources.tables import (
     Lookups,
+    check_files,
     check_schema,
     load_lookups,
     read_gmdt,
@@ -18,6 +19,7 @@ from modelpoints.sources.sinks import (
 
 __all__ = [
     "Lookups",
+    "check_files",
     "check_schema",
     "load_lookups",
     "read_gmdt",

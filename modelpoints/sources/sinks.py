@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def write_new_table(df: DataFrame, path: str) -> None:
@@ -35,14 +36,13 @@ def write_month_partition(df: DataFrame, path: str, period: int) -> None:
     """Replace month ``period`` of a month-partitioned table with ``df``'s rows.
 
     Rows of other months in ``df`` are refused, so one month's load can never touch
-    another month.
+    another month. A month without rows is emptied.
     """
-    from pyspark.sql import functions as F
-
     checked = df.withColumn(
         "period",
         F.when(F.col("period") == F.lit(period), F.col("period")).otherwise(
             F.raise_error(F.lit(f"row outside month {period}"))
         ).cast("int"),
     )
-    write_partitioned(checked, path, "period")
+    held = checked.where(F.col("period").isNotNull()).drop("period")
+    held.write.mode("overwrite").parquet(f"{path}/period={period}")

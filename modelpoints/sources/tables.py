@@ -37,36 +37,52 @@ def check_schema(found: T.StructType, declared: T.StructType, name: str) -> None
         raise ValueError(f"table {name}: " + "; ".join(problems))
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def check_files(spark: SparkSession, tables_dir: str, name: str) -> None:
+    """Check the schema of every file of a table; only the footers are read."""
+    for path in spark.read.parquet(table_path(tables_dir, name)).inputFiles():
+        check_schema(spark.read.parquet(path).schema, schemas.TABLES[name], f"{name}, file {path}")
+
+
+def read_table(
+    spark: SparkSession, tables_dir: str, name: str, undeclared: bool = False
+) -> DataFrame:
     """Read a table and check its stored schema against the declared one.
 
     The folder is listed once and only Parquet footers are read for the check; the
     declared columns are then selected by name, which fixes column order for every
-    later step and prunes any extra stored columns.
+    later step and prunes any extra stored columns. With ``undeclared`` those follow
+    the declared ones.
     """
     declared = schemas.TABLES[name]
     df = spark.read.parquet(table_path(tables_dir, name))
     check_schema(df.schema, declared, name)
-    return df.select(*[F.col(f.name) for f in declared.fields])
+    names = [f.name for f in declared.fields]
+    if undeclared:
+        known = {n.lower() for n in names}
+        names += [c for c in df.columns if c.lower() not in known]
+    return df.select(*[F.col(f"`{n}`") for n in names])
 
 
 def read_snapshot(
-    spark: SparkSession, tables_dir: str, period: int | None = None, normalise: bool = True
+    spark: SparkSession, tables_dir: str, period: int | None = None, normalise: bool = True,
+    undeclared: bool = False,
 ) -> DataFrame:
     """Rows of the coverage extract for one month (all months when ``period`` is None).
 
     Codes are upper-cased without trailing blanks, since the source system pads and
     mixes case. Duplicates and nulls are kept as read.
     """
-    df = read_table(spark, tables_dir, "struc_ul")
+    df = read_table(spark, tables_dir, "struc_ul", undeclared)
     if period is not None:
         df = df.where(F.col("period") == F.lit(period))
     return normalise_codes(df, schemas.EXTRACT_CODE_COLUMNS) if normalise else df
 
 
-def read_gmdt(spark: SparkSession, tables_dir: str, period: int | None = None) -> DataFrame:
+def read_gmdt(
+    spark: SparkSession, tables_dir: str, period: int | None = None, undeclared: bool = False
+) -> DataFrame:
     """Model points of the second portfolio, for one month or all of them."""
-    df = read_table(spark, tables_dir, "gmdt")
+    df = read_table(spark, tables_dir, "gmdt", undeclared)
     if period is not None:
         df = df.where(F.col("period") == F.lit(period))
     return df

@@ -1,19 +1,11 @@
-"""Shared fixtures: one local Spark session, the test-table folders and a DuckDB
-connection over the same Parquet tables for comparing reports with their SQL."""
+"""Shared fixtures: one local Spark session and the test-table folders."""
 
 from __future__ import annotations
 
-import datetime as dt
-import math
 import os
-from collections import Counter
-from decimal import Decimal
 
-import duckdb
 import pytest
 
-TABLES = ("struc_ul", "gmdt", "ul_dist_model", "spcode", "ul_model", "val_date")
-
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
@@ -49,51 +41,3 @@ def spark(tmp_path_factory):
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
-
-
-def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        if not os.path.exists(f"{tables_dir}/{t}.parquet"):
-            continue
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
-    return con
-
-
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float) and math.isnan(v):
-        return None
-    if isinstance(v, (Decimal, float)):
-        return round(float(v), 4)
-    if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=None).isoformat()
-    if isinstance(v, dt.date):
-        return v.isoformat()
-    if isinstance(v, bool):
-        return int(v)
-    return v
-
-
-def rows_of(records) -> Counter:
-    """Rows as a multiset of normalised tuples (order-free, decimals as floats)."""
-    return Counter(tuple(_norm(v) for v in r) for r in records)
-
-
-def assert_same_rows(got_records, expected_records) -> None:
-    got, expected = rows_of(got_records), rows_of(expected_records)
-    missing, extra = expected - got, got - expected
-    assert not missing and not extra, (
-        f"{sum(missing.values())} rows missing, {sum(extra.values())} extra; "
-        f"e.g. missing {list(missing)[:3]} extra {list(extra)[:3]}"
-    )
-
-
-def assert_matches_sql(df, con: duckdb.DuckDBPyConnection, sql: str) -> None:
-    cur = con.execute(sql)
-    columns = [d[0] for d in cur.description]
-    expected = cur.fetchall()
-    assert df.columns == columns
-    assert_same_rows(df.collect(), expected)

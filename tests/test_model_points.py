@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from table_helpers import assert_same_rows
 from modelpoints.plans import ingest, model_points, monitoring
 from modelpoints.schemas import MODEL_POINT_COLUMNS
 
@@ -100,7 +100,7 @@ def test_premium_quantiles_within_rank_error(spark, mid_dir):
                                   "new_business_all_periods", "month_end_model_point_run",
                                   "model_point_totals_by_product", "model_point_invariants"])
 def test_build_matches_sql(spark, tables_dir, name):
-    from conftest import assert_matches_sql, duck
+    from table_helpers import assert_matches_sql, duck
 
     sql = getattr(model_points, name.upper() + "_SQL")
     assert_matches_sql(getattr(model_points, name)(spark, tables_dir), duck(tables_dir), sql)

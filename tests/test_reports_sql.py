@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_matches_sql, duck
+from table_helpers import assert_matches_sql, duck
 from modelpoints.plans import extract_reports as er
 from modelpoints.plans import lookup_reports as lr
 from modelpoints.plans import policy_reports as pr

@@ -3,7 +3,7 @@ rows, keys are null and the right side repeats keys."""
 
 from __future__ import annotations
 
-from conftest import assert_same_rows
+from table_helpers import assert_same_rows
 from modelpoints.operators.skew import hot_keys, salted_left_join
 
 
@@ -22,8 +22,8 @@ def test_salted_join_equals_plain_join(spark):
     assert_same_rows(salted.collect(), plain.collect())
 
 
-def test_hot_keys_bounded(spark):
+def test_every_hot_key_is_split(spark):
     df = spark.createDataFrame([(k,) for k in ["A"] * 120 + ["B"] * 80 + ["C"] * 5], "k string")
-    hot = hot_keys(df, ["k"], rows_per_task=50, max_keys=1)
-    assert [tuple(r) for r in hot.collect()] == [("A", 3)]
+    hot = hot_keys(df, ["k"], rows_per_task=50)
+    assert sorted(tuple(r) for r in hot.collect()) == [("A", 3), ("B", 2)]
     assert hot_keys(df, ["k"], rows_per_task=1000) is None
