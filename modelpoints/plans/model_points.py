@@ -121,8 +121,9 @@ def model_points_all_periods_to(
 
     from modelpoints.schemas import MODEL_POINT_COLUMNS
 
-    write_partitioned(model_points_for(spark, tables_dir, None, cfg, keep_period=True), path)
-    return spark.read.parquet(path).select("period", *MODEL_POINT_COLUMNS)
+    built = model_points_for(spark, tables_dir, None, cfg, keep_period=True)
+    write_partitioned(built, path)
+    return spark.read.schema(built.schema).parquet(path).select("period", *MODEL_POINT_COLUMNS)
 
 
 def model_points_all_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
