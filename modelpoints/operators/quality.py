@@ -32,10 +32,13 @@ def audit_scope(cov: DataFrame) -> DataFrame:
 def duplicate_coverage_keys(cov: DataFrame) -> DataFrame:
     """(period, polno, plan, rows, distinct_rows) for keys held by several rows.
 
-    Distinct rows are counted by grouping whole rows first (nulls compare equal), so
-    a key with many rows is reduced map-side before any shuffle.
+    A first pass over the key columns finds the repeated keys. Only their rows are then
+    compared whole (nulls compare equal); equal ones are reduced before the shuffle.
     """
-    whole = cov.groupBy(*cov.columns).agg(F.count("*").alias("_copies"))
+    keys = ("period", "polno", "plan")
+    repeated = cov.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).count().where(F.col("count") > 1)
+    same_key = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    whole = cov.join(repeated, same_key, "left_semi").groupBy(*cov.columns).agg(F.count("*").alias("_copies"))
     return (
         whole.groupBy("period", "polno", "plan")
         .agg(F.sum("_copies").alias("rows"), F.count("*").alias("distinct_rows"))
