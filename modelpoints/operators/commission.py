@@ -135,11 +135,3 @@ def tier_row_counts(cov: DataFrame, cfg: RunConfig = RunConfig()) -> DataFrame:
     return riders.join(bases, list(KEYS)).select(
         *KEYS, (F.col("_r") * F.col("_b")).cast("bigint").alias("tier_rows")
     )
-
-
-def with_package_code(df: DataFrame, tiers: DataFrame) -> DataFrame:
-    """Join every tier row of the policy; ``package_code`` is the tier code when set,
-    else the coverage's own package. Policies without tier rows keep each row once."""
-    return df.join(tiers, list(KEYS), "left").withColumn(
-        "package_code", F.coalesce(F.col("rpul_packcode"), F.col("packcode"))
-    )

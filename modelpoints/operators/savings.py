@@ -45,23 +45,6 @@ def fold_savings(df: DataFrame) -> DataFrame:
     return out.drop(*[f"_sv_{m}" for m in MERGED_MEASURES])
 
 
-def merge_savings(df: DataFrame, product_col: str = "product") -> DataFrame:
-    """Fold each policy's savings rows into its protection rows within one table of
-    enriched rows, and drop savings rows and rows without a product.
-
-    The model-point build attaches savings parts in its main join instead
-    (``valuation.savings_parts``); this form serves tables built elsewhere.
-    """
-    product = F.col(product_col)
-    savings = df.where(product == SAVINGS_PLAN).select(
-        *KEYS, *[F.col(m).alias(f"_sv_{m}") for m in MERGED_MEASURES]
-    )
-    kept = df.where(product != SAVINGS_PLAN)
-    cond = [kept[k] == savings[k] for k in KEYS] + [kept[product_col] == PROTECTION_PLAN]
-    joined = kept.join(savings, cond, "left").drop(*[savings[k] for k in KEYS])
-    return fold_savings(joined)
-
-
 def savings_only_policies(cov: DataFrame) -> DataFrame:
     """(period, polno) with a savings row and no protection row; set semantics.
 

@@ -83,6 +83,15 @@ def policy_summary(cov: DataFrame, cfg: RunConfig = RunConfig()) -> DataFrame:
     )
 
 
+def policy_tables(
+    cov: DataFrame, summary: DataFrame, cfg: RunConfig = RunConfig()
+) -> tuple[DataFrame, DataFrame]:
+    """The commission tiers and the base sums assured of ``cov``, from its ``policy_summary``."""
+    dual = summary.where((F.col("_n_hi") > 0) & (F.col("_n_cm") > 0)).select(*KEYS)
+    base_sa = summary.where(F.col("_n_base") > 0).select(*KEYS, "init_sa")
+    return commission_packages(cov, cfg, dual), base_sa
+
+
 def policy_attributes(tiers: DataFrame, base_sa: DataFrame, savings: DataFrame) -> DataFrame:
     """Per-policy table joined once to every coverage of the policy.
 
@@ -266,20 +275,19 @@ def stage_and_enrich(
     ul_model: DataFrame,
     val_date: DataFrame,
     cfg: RunConfig = RunConfig(),
+    tables: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """In-force coverages to enriched model-point rows with their savings parts.
 
     Savings rows and rows without a plan produce no model point of their own, so
     they are dropped before the main join; savings rows reach their protection rows
-    through ``savings_parts``.
+    through ``savings_parts``. ``tables`` are the ``policy_tables`` when they are stored
+    already; each is used several times.
     """
     from modelpoints.functions.codes import PROTECTION_PLAN, SAVINGS_PLAN
     from modelpoints.operators.filters import exclude_plans
 
-    summary = policy_summary(cov, cfg)
-    base_sa = summary.where(F.col("_n_base") > 0).select(*KEYS, "init_sa")
-    dual = summary.where((F.col("_n_hi") > 0) & (F.col("_n_cm") > 0)).select(*KEYS)
-    tiers = commission_packages(cov, cfg, dual)
+    tiers, base_sa = tables or policy_tables(cov, policy_summary(cov, cfg), cfg)
     savings = savings_parts(cov, dist_model, spcode, ul_model, tiers, cfg)
     policies = policy_attributes(tiers, base_sa, savings)
     kept = exclude_plans(cov, [SAVINGS_PLAN])

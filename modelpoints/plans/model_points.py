@@ -22,7 +22,7 @@ from modelpoints.operators import KEYS
 from modelpoints.operators.filters import in_force
 from modelpoints.operators.layout import finish_model_points
 from modelpoints.operators.savings import MERGED_MEASURES, SPLIT_MEASURES
-from modelpoints.operators.valuation import stage_and_enrich
+from modelpoints.operators.valuation import policy_summary, policy_tables, stage_and_enrich
 from modelpoints.plans.sql import (
     DATE_PARTS_CTE,
     LEGACY_AGE_SQL,
@@ -42,13 +42,33 @@ def build_model_points(
     val_date: DataFrame,
     cfg: RunConfig = RunConfig(),
     keep_period: bool = False,
+    tables: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """Model points of every month in ``extract`` (normalised codes), each month with
-    its own valuation date. Out-of-force rows are dropped here."""
-    enriched = stage_and_enrich(in_force(extract), dist_model, spcode, ul_model, val_date, cfg)
+    its own valuation date. Out-of-force rows are dropped here. ``tables`` are the stored
+    commission tiers and base sums assured; without them they are derived in the plan."""
+    enriched = stage_and_enrich(in_force(extract), dist_model, spcode, ul_model, val_date, cfg, tables)
     return finish_model_points(enriched, cfg, keep_period)
 
 
+def store_policy_tables(cov: DataFrame, cfg: RunConfig = RunConfig()) -> tuple[DataFrame, DataFrame]:
+    """Store the commission tiers and base sums assured of the in-force rows ``cov`` in a run
+    folder and return both tables. The build joins them several times, so it reads two
+    narrow tables instead of deriving them from the extract at each use."""
+    from modelpoints.session import run_dir
+    from modelpoints.sources.sinks import write_new_table
+
+    folder = run_dir(cov.sparkSession, "policy_tables")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        path = os.path.join(folder, name)
+        write_new_table(df, path)
+        return cov.sparkSession.read.schema(df.schema).parquet(path)
+
+    tiers, base_sa = policy_tables(cov, stored(policy_summary(cov, cfg), "policy_summary"), cfg)
+    return stored(tiers, "commission_packages"), base_sa
+
+
 def new_business(model_points: DataFrame) -> DataFrame:
     """Model points that entered in the valuation year, ordered by product file name
     (nulls first). The further keys let one name span several tasks of the sort."""
@@ -72,7 +92,8 @@ def model_points_for(
 ) -> DataFrame:
     extract, lk, val_date = _inputs(spark, tables_dir, period, cfg)
     return build_model_points(
-        extract, lk.dist_model, lk.spcode, lk.ul_model, val_date, cfg, keep_period
+        extract, lk.dist_model, lk.spcode, lk.ul_model, val_date, cfg, keep_period,
+        store_policy_tables(in_force(extract), cfg),
     )
 
 
@@ -162,9 +183,7 @@ def month_end_run(
     """Run the month end and store each output as a new table under ``out_dir``:
     base sums assured, commission tiers, model points, new business and orphan
     savings. Fails if any of them already exists. Returns the table paths."""
-    from modelpoints.operators.commission import commission_packages
     from modelpoints.operators.savings import orphan_savings
-    from modelpoints.operators.valuation import base_sum_assured
     from modelpoints.sources.sinks import write_new_table
 
     extract, lk, val_date = _inputs(spark, tables_dir, cfg.period, cfg)
@@ -174,9 +193,12 @@ def month_end_run(
         for name in ("base_sum_assured", "commission_packages", "model_points",
                      "new_business", "orphan_savings")
     }
-    write_new_table(base_sum_assured(cov).drop("period"), paths["base_sum_assured"])
-    write_new_table(commission_packages(cov, cfg).drop("period"), paths["commission_packages"])
-    mp = build_model_points(extract, lk.dist_model, lk.spcode, lk.ul_model, val_date, cfg)
+    tiers, base_sa = store_policy_tables(cov, cfg)
+    write_new_table(base_sa.drop("period"), paths["base_sum_assured"])
+    write_new_table(tiers.drop("period"), paths["commission_packages"])
+    mp = build_model_points(
+        extract, lk.dist_model, lk.spcode, lk.ul_model, val_date, cfg, tables=(tiers, base_sa)
+    )
     write_new_table(mp, paths["model_points"])
     stored = spark.read.parquet(paths["model_points"])
     write_new_table(new_business(stored), paths["new_business"])

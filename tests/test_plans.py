@@ -33,9 +33,11 @@ def test_row_reports_do_not_shuffle(spark, small_dir, job):
 
 
 def test_month_filter_reaches_scan(spark, small_dir):
+    """The extract is read for the coverages and for their savings rows; tiers and base sums
+    assured come from stored tables, which have no partner."""
     plan = plan_of(model_points.model_point_build(spark, small_dir))
-    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "polno" in line]
-    assert scans
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "partner#" in line and "polno#" in line]
+    assert 1 <= len(scans) <= 2
     assert all("EqualTo(period,201902)" in line for line in scans)
     # The main scan reads only the columns the build uses.
     assert all("extracted_at" not in line for line in scans)
