@@ -24,6 +24,9 @@ SIMILARITY = 0.8
 SKETCHES = 14
 # Up to this many texts with the same sketch entry are compared with each other.
 SMALL_BUCKET = 24
+# Large buckets are divided by a second entry from the same set of entries. Of any four entries
+# that two texts share, two are in one of the three sets.
+ENTRY_SETS = 3
 
 _rng = np.random.default_rng(11)
 _PLACES = _rng.integers(1, 2**63, SHINGLE, dtype=np.uint64) | np.uint64(1)
@@ -168,29 +171,36 @@ def _with_counts(buckets: DataFrame) -> DataFrame:
 
 
 def _leader_pairs(large: DataFrame, central: DataFrame) -> DataFrame:
-    """Every member of a large bucket with the member that shares most entries with others."""
-    ranked = large.join(central, "node")
-    leaders = ranked.groupBy("key").agg(F.max(F.struct("shared", "node", "size")).alias("leader"))
-    return large.join(leaders, "key").select(
-        F.struct("node", "size").alias("a"), F.struct("leader.node", "leader.size").alias("b")
+    """Every member of a large bucket with two others: the most central one and one by chance.
+
+    The second is another text in nearly every bucket, so a text that is too far from the
+    centre of a large group still meets several of the group.
+    """
+    text = F.struct("node", "size")
+    leaders = large.join(central, "node").groupBy("key").agg(
+        F.max_by(text, F.struct("shared", "node")).alias("central"),
+        F.max_by(text, F.xxhash64("key", "node")).alias("chance"),
     )
+    return large.join(leaders, "key").select(text.alias("a"), F.explode(F.array("central", "chance")).alias("b"))
 
 
 def candidate_pairs(sketches: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Pairs (a, b) of texts that share a sketch entry and may be similar by their lengths.
 
     Small buckets give all their pairs. In a large one, every text meets the most central
-    text; the bucket is also divided by a second sketch entry and each part treated
-    in the same way, so that texts that only share a common passage come apart.
+    text and a chance one; the bucket is also divided by a second sketch entry and each part treated
+    in the same way, so that texts that only share a common passage come apart. Texts that
+    share four entries or more, as nearly all similar ones do, always meet in such a part.
     """
-    entries = sketches.select("node", "size", F.explode("keys").alias("key")).distinct()
+    entries = sketches.select("node", "size", F.posexplode("keys").alias("set", "key"))
+    entries = entries.withColumn("set", F.col("set") % ENTRY_SETS).distinct()
     buckets = stored(_with_counts(entries), "buckets")
     central = buckets.groupBy("node").agg(F.sum("count").alias("shared"))
     large = buckets.where(F.col("count") > SMALL_BUCKET)
-    others = large.select("node", F.col("key").alias("other"))
+    others = large.select("node", "set", F.col("key").alias("other"))
     divided = (
-        large.select("node", "size", "key")
-        .join(others, "node")
+        large.select("node", "set", "size", "key")
+        .join(others, ["node", "set"])
         .where("key < other")
         .select("node", "size", F.xxhash64("key", "other").alias("key"))
     )
