@@ -177,6 +177,22 @@ def model_point_totals_by_product(spark: SparkSession, tables_dir: str) -> DataF
     )
 
 
+# What model points have in common that the projection may treat as one.
+GROUPING_COLUMNS = (
+    "product", "filename", "package_code", "spcode", "sex", "age_at_entry", "entry_year",
+    "prem_freq", "pol_term_y", "prem_paybl_y",
+)
+
+
+def grouped_model_points(spark: SparkSession, tables_dir: str, period: int = 201902) -> DataFrame:
+    """The month's model points compressed for the projection: one row for all of like
+    product, person, entry year and terms, with their number and total amounts."""
+    totals = [F.sum(c).cast("decimal(28,2)").alias(c) for c in ("annual_prem", "sum_assured", "val_units")]
+    return model_point_build(spark, tables_dir, period).groupBy(*GROUPING_COLUMNS).agg(
+        F.count("*").alias("init_pols_if"), *totals
+    )
+
+
 def month_end_run(
     spark: SparkSession, tables_dir: str, out_dir: str, cfg: RunConfig = RunConfig()
 ) -> dict[str, str]:
@@ -482,6 +498,11 @@ def _month_end_counts_sql() -> str:
 # Row counts of the tables the month-end run stores.
 MONTH_END_MODEL_POINT_RUN_SQL = _month_end_counts_sql()
 
+GROUPED_MODEL_POINTS_SQL = f"""
+SELECT {", ".join(GROUPING_COLUMNS)}, count(*) AS init_pols_if, sum(annual_prem) AS annual_prem,
+  sum(sum_assured) AS sum_assured, sum(val_units) AS val_units
+FROM ({MODEL_POINT_BUILD_SQL}) GROUP BY {", ".join(GROUPING_COLUMNS)}"""
+
 MODEL_POINT_TOTALS_BY_PRODUCT_SQL = f"""
 SELECT period, product, CAST(count(*) AS BIGINT) AS model_points, sum(annual_prem) AS annual_prem,
   sum(sum_assured) AS sum_assured, sum(init_sa) AS init_sa, sum(val_units) AS val_units

@@ -10,11 +10,15 @@ from modelpoints.plans import extract_reports as er
 from modelpoints.plans import lookup_reports as lr
 from modelpoints.plans import policy_reports as pr
 from modelpoints.plans import portfolio_checks as pc
-from modelpoints.plans import ingest
+from modelpoints.plans import ingest, model_points, movements
 
 REPORTS = {
     "period_snapshot": (er.period_snapshot, er.PERIOD_SNAPSHOT_SQL),
     "snapshot_ingest": (ingest.snapshot_ingest, er.PERIOD_SNAPSHOT_SQL),
+    "extract_without_repeats": (ingest.extract_without_repeats, ingest.EXTRACT_WITHOUT_REPEATS_SQL),
+    "grouped_model_points": (model_points.grouped_model_points, model_points.GROUPED_MODEL_POINTS_SQL),
+    "in_force_roll_forward": (movements.in_force_roll_forward, movements.IN_FORCE_ROLL_FORWARD_SQL),
+    "policy_exit_rates": (movements.policy_exit_rates, movements.POLICY_EXIT_RATES_SQL),
     "valuation_period": (er.valuation_period, er.VALUATION_PERIOD_SQL),
     "in_force_coverages": (er.in_force_coverages, er.IN_FORCE_COVERAGES_SQL),
     "rider_coverages": (er.rider_coverages, er.RIDER_COVERAGES_SQL),
