@@ -226,6 +226,52 @@ SELECT polno, plan, ure_tt_uv, CAST(round(ure_tt_uv - 0.00499, 2) AS DECIMAL(18,
 FROM cov"""
 
 
+def legacy_rule_impact(spark: SparkSession, tables_dir: str, period: int = 201902) -> DataFrame:
+    """Per plan and field: how many rows the legacy rounding and age rules change, and the
+    field's total under the legacy and the exact rule.
+
+    All fields are counted in one aggregation; only its few rows are turned into one row a field.
+    """
+    cov = with_date_parts(_cov(spark, tables_dir, period))
+    cov = entry_age(entry_age(cov, "legacy", "age_legacy"), "corrected", "age_corrected")
+    frequency = codes.premium_frequency(F.col("mode"), F.col("plan"))
+
+    def premium(op):
+        return amounts.annualise(amounts.modal_total(op, F.col("ehp"), F.col("eop")), frequency)
+
+    values = {
+        "init_sa": (amounts.round_whole(F.col("init_sa")), F.col("init_sa")),
+        "cur_sa": (amounts.round_whole(F.col("cur_sa")), F.col("cur_sa")),
+        "annual_prem": (premium(amounts.floor_whole(F.col("op"))), premium(F.col("op"))),
+        "val_units": (amounts.legacy_unit_value(F.col("ure_tt_uv")), F.col("ure_tt_uv")),
+        "age_at_entry": (F.col("age_legacy"), F.col("age_corrected")),
+    }
+    impacts = [
+        F.struct(
+            F.lit(field).alias("field"),
+            F.count_if(legacy != exact).alias("rows_changed"),
+            F.sum(legacy).cast("decimal(38,6)").alias("legacy_total"),
+            F.sum(exact).cast("decimal(38,6)").alias("exact_total"),
+        )
+        for field, (legacy, exact) in values.items()
+    ]
+    return cov.groupBy("plan").agg(F.array(*impacts).alias("impacts")).select("plan", F.inline("impacts"))
+
+
+LEGACY_RULE_IMPACT_SQL = with_ctes(NORMALISED_EXTRACT_CTE, DATE_PARTS_CTE, f"""
+fields AS (
+  SELECT plan, 'init_sa' AS field, round(init_sa, 0) AS legacy, init_sa AS exact FROM cov
+  UNION ALL SELECT plan, 'cur_sa', round(cur_sa, 0), cur_sa FROM cov
+  UNION ALL SELECT plan, 'annual_prem', (floor(op) + ehp + eop) * {PREM_FREQ_SQL},
+    (op + ehp + eop) * {PREM_FREQ_SQL} FROM cov
+  UNION ALL SELECT plan, 'val_units', round(ure_tt_uv - 0.00499, 2), ure_tt_uv FROM cov
+  UNION ALL SELECT plan, 'age_at_entry', {LEGACY_AGE_SQL}, {CORRECTED_AGE_SQL} FROM parts
+)""") + """
+SELECT plan, field, count(*) FILTER (WHERE legacy <> exact) AS rows_changed,
+  sum(legacy) AS legacy_total, sum(exact) AS exact_total
+FROM fields GROUP BY plan, field"""
+
+
 def new_business_flag(spark: SparkSession, tables_dir: str, period: int = 201902) -> DataFrame:
     """1 for coverages that entered in the valuation year, else 0."""
     vd = read_table(spark, tables_dir, "val_date").where(F.col("period") == period)

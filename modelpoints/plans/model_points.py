@@ -193,6 +193,33 @@ def grouped_model_points(spark: SparkSession, tables_dir: str, period: int = 201
     )
 
 
+def write_model_point_files(model_points: DataFrame, named_path: str, unnamed_path: str) -> None:
+    """Store ``model_points`` in one folder per product file name under ``named_path``, and
+    those without a name at ``unnamed_path``. Spark gathers each name's rows into files of
+    even size, so a name with most of the rows is written by several tasks."""
+    from modelpoints.sources.sinks import write_new_table
+
+    named = model_points.where(F.col("filename").isNotNull()).withColumn("file", F.col("filename"))
+    named.hint("rebalance", "file").write.mode("errorifexists").partitionBy("file").parquet(named_path)
+    write_new_table(model_points.where(F.col("filename").isNull()), unnamed_path)
+
+
+def model_point_files(spark: SparkSession, tables_dir: str, period: int = 201902) -> DataFrame:
+    """Write the month's model points apart by product file name; returns the control totals
+    of each file, read back from storage (a null name stands for the points without one)."""
+    from modelpoints.session import run_dir
+
+    folder = run_dir(spark, "model_point_files")
+    named, unnamed = os.path.join(folder, "by_file_name"), os.path.join(folder, "without_file_name")
+    built = model_point_build(spark, tables_dir, period)
+    write_model_point_files(built, named, unnamed)
+    read = spark.read.schema(built.schema)
+    points = read.parquet(named).select(built.columns).union(read.parquet(unnamed))
+    return points.groupBy("filename").agg(
+        F.count("*").alias("model_points"), F.sum("sum_assured").cast("decimal(28,2)").alias("sum_assured")
+    )
+
+
 def month_end_run(
     spark: SparkSession, tables_dir: str, out_dir: str, cfg: RunConfig = RunConfig()
 ) -> dict[str, str]:
@@ -503,6 +530,10 @@ SELECT {", ".join(GROUPING_COLUMNS)}, count(*) AS init_pols_if, sum(annual_prem)
   sum(sum_assured) AS sum_assured, sum(val_units) AS val_units
 FROM ({MODEL_POINT_BUILD_SQL}) GROUP BY {", ".join(GROUPING_COLUMNS)}"""
 
+MODEL_POINT_FILES_SQL = f"""
+SELECT filename, count(*) AS model_points, sum(sum_assured) AS sum_assured
+FROM ({MODEL_POINT_BUILD_SQL}) GROUP BY filename"""
+
 MODEL_POINT_TOTALS_BY_PRODUCT_SQL = f"""
 SELECT period, product, CAST(count(*) AS BIGINT) AS model_points, sum(annual_prem) AS annual_prem,
   sum(sum_assured) AS sum_assured, sum(init_sa) AS init_sa, sum(val_units) AS val_units

@@ -104,3 +104,13 @@ def test_build_matches_sql(spark, tables_dir, name):
 
     sql = getattr(model_points, name.upper() + "_SQL")
     assert_matches_sql(getattr(model_points, name)(spark, tables_dir), duck(tables_dir), sql)
+
+
+def test_each_model_point_is_in_the_file_of_its_name(spark, tables_dir, tmp_path):
+    named_path, unnamed_path = str(tmp_path / "named"), str(tmp_path / "unnamed")
+    mp = model_points.model_point_build(spark, tables_dir)
+    model_points.write_model_point_files(mp, named_path, unnamed_path)
+    named, unnamed = spark.read.parquet(named_path), spark.read.parquet(unnamed_path)
+    assert named.where("filename <> file").count() == 0
+    assert unnamed.where("filename IS NOT NULL").count() == 0
+    assert_same_rows(named.select(mp.columns).union(unnamed).collect(), mp.collect())

@@ -17,6 +17,8 @@ REPORTS = {
     "snapshot_ingest": (ingest.snapshot_ingest, er.PERIOD_SNAPSHOT_SQL),
     "extract_without_repeats": (ingest.extract_without_repeats, ingest.EXTRACT_WITHOUT_REPEATS_SQL),
     "grouped_model_points": (model_points.grouped_model_points, model_points.GROUPED_MODEL_POINTS_SQL),
+    "legacy_rule_impact": (er.legacy_rule_impact, er.LEGACY_RULE_IMPACT_SQL),
+    "model_point_files": (model_points.model_point_files, model_points.MODEL_POINT_FILES_SQL),
     "in_force_roll_forward": (movements.in_force_roll_forward, movements.IN_FORCE_ROLL_FORWARD_SQL),
     "policy_exit_rates": (movements.policy_exit_rates, movements.POLICY_EXIT_RATES_SQL),
     "valuation_period": (er.valuation_period, er.VALUATION_PERIOD_SQL),
