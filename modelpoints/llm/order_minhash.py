@@ -3,7 +3,9 @@
 A text is the sequence of its five-word shingles, each labelled with how often it occurred
 before. A sketch holds, for several hash functions, the two smallest shingles in the order
 in which the text has them, so texts agree in it when they are close in edit distance.
-Texts that share an entry of their sketches are aligned.
+Texts that share an entry of their sketches are aligned. Where an entry has too many texts for
+that, each is aligned with a central one, and what this leaves in different classes is compared
+wherever two texts share one of their rarest shingles, which all similar texts do.
 """
 
 from __future__ import annotations
@@ -24,9 +26,8 @@ SIMILARITY = 0.8
 SKETCHES = 14
 # Up to this many texts with the same sketch entry are compared with each other.
 SMALL_BUCKET = 24
-# Large buckets are divided by a second entry from the same set of entries. Of any four entries
-# that two texts share, two are in one of the three sets.
-ENTRY_SETS = 3
+# Rows that a Python task works on together.
+PIECE_ROWS = 1000
 
 _rng = np.random.default_rng(11)
 _PLACES = _rng.integers(1, 2**63, SHINGLE, dtype=np.uint64) | np.uint64(1)
@@ -91,9 +92,16 @@ def sketch(found: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return out
 
 
+def _pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The same rows in short frames, so that only a few texts at a time are held in several forms."""
+    for batch in batches:
+        for first in range(0, len(batch), PIECE_ROWS):
+            yield batch.iloc[first : first + PIECE_ROWS]
+
+
 def _sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """(node, text) -> (node, size, keys) for texts with a word."""
-    for batch in batches:
+    for batch in _pieces(batches):
         for first, texts in wordhash.slices([t.encode() for t in batch["text"]]):
             found, counts = shingles(texts)
             some = counts > 0
@@ -133,7 +141,7 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
 
 def _aligned(least: float):
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _pieces(batches):
             texts_a, texts_b = ([t.encode() for t in batch[c]] for c in ("text_a", "text_b"))
             for first, pairs in wordhash.slices([a + b for a, b in zip(texts_a, texts_b)]):
                 rows = slice(first, first + len(pairs))
@@ -171,57 +179,88 @@ def _with_counts(buckets: DataFrame) -> DataFrame:
 
 
 def _leader_pairs(large: DataFrame, central: DataFrame) -> DataFrame:
-    """Every member of a large bucket with two others: the most central one and one by chance.
-
-    The second is another text in nearly every bucket, so a text that is too far from the
-    centre of a large group still meets several of the group.
-    """
+    """Every member of a large bucket with the most central one."""
     text = F.struct("node", "size")
-    leaders = large.join(central, "node").groupBy("key").agg(
-        F.max_by(text, F.struct("shared", "node")).alias("central"),
-        F.max_by(text, F.xxhash64("key", "node")).alias("chance"),
+    leaders = large.join(central, "node").groupBy("key").agg(F.max_by(text, F.struct("shared", "node")).alias("b"))
+    return large.join(leaders, "key").select(text.alias("a"), "b")
+
+
+def _ordered(pairs: DataFrame) -> DataFrame:
+    """Each pair of different texts once, the smaller digest first."""
+    return (
+        pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     )
-    return large.join(leaders, "key").select(text.alias("a"), F.explode(F.array("central", "chance")).alias("b"))
 
 
-def candidate_pairs(sketches: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+def candidate_pairs(buckets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Pairs (a, b) of texts that share a sketch entry and may be similar by their lengths.
 
-    Small buckets give all their pairs. In a large one, every text meets the most central
-    text and a chance one; the bucket is also divided by a second sketch entry and each part treated
-    in the same way, so that texts that only share a common passage come apart. Texts that
-    share four entries or more, as nearly all similar ones do, always meet in such a part.
+    Small buckets give all their pairs; in a large one, every text meets the most central text.
     """
-    entries = sketches.select("node", "size", F.posexplode("keys").alias("set", "key"))
-    entries = entries.withColumn("set", F.col("set") % ENTRY_SETS).distinct()
-    buckets = stored(_with_counts(entries), "buckets")
     central = buckets.groupBy("node").agg(F.sum("count").alias("shared"))
-    large = buckets.where(F.col("count") > SMALL_BUCKET)
-    others = large.select("node", "set", F.col("key").alias("other"))
-    divided = (
-        large.select("node", "set", "size", "key")
-        .join(others, ["node", "set"])
-        .where("key < other")
-        .select("node", "size", F.xxhash64("key", "other").alias("key"))
-    )
-    parts = stored(_with_counts(divided), "bucket-parts")
-    pairs = _small_pairs(buckets).union(_small_pairs(parts)).union(_leader_pairs(large, central))
-    pairs = pairs.union(_leader_pairs(parts.where(F.col("count") > SMALL_BUCKET), central))
+    pairs = _small_pairs(buckets).union(_leader_pairs(buckets.where(F.col("count") > SMALL_BUCKET), central))
     sizes = F.least("a.size", "b.size") >= similarity * F.greatest("a.size", "b.size")
-    return (
-        pairs.where(sizes & (F.col("a.node") != F.col("b.node")))
-        .select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"))
-        .distinct()
-    )
+    return _ordered(pairs.where(sizes).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")))
 
 
-def similar_texts(docs: DataFrame, text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
-    """Links (a, b) between the digests of different texts that are near-duplicates."""
-    texts = docs.select(F.md5(text).alias("node"), F.col(text).alias("text")).where("node is not null")
-    sketches = stored(
-        texts.mapInPandas(_sketches, "node string, size long, keys array<long>"), "sketches"
+def _shingle_lists(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """(number, text) -> (number, shingles)."""
+    for batch in _pieces(batches):
+        for first, texts in wordhash.slices([t.encode() for t in batch["text"]]):
+            found, counts = shingles(texts)
+            lists = np.split(found.view(np.int64), np.cumsum(counts)[:-1])
+            yield pd.DataFrame({"number": batch["number"].to_numpy()[first : first + len(texts)], "shingles": lists})
+
+
+def pairs_between_classes(texts: DataFrame, members: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Pairs (a, b) of ``members`` (node, number, root) with different roots that may be similar.
+
+    ``texts`` has the text of each number. No similar pair is missing. Take the shingles of every text from the rarest to the most
+    frequent: at the first one that two similar texts share, both must have enough shingles left
+    to reach the similarity. In a family of texts that share most of their words, the common
+    shingles come too late for that, so only texts that share something rarer meet.
+    """
+    postings = stored(
+        texts.mapInPandas(_shingle_lists, "number long, shingles array<long>").select(
+            "number", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
+        ),
+        "shingles",
+    )
+    # Shingles of a single text come first in its order and can be left out.
+    counts = postings.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
+    n_shared = F.size("shared")
+    useful = F.greatest(n_shared - F.ceil(similarity * F.col("size") - 1e-6) + 1, F.lit(0)).cast("int")
+    entries = stored(
+        postings.join(counts, "shingle")
+        .groupBy("number", "size")
+        .agg(F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("shared"))
+        .select("number", "size", n_shared.alias("n"), F.posexplode(F.slice("shared", F.lit(1), useful)).alias("place", "s"))
+        .select("number", "size", (F.col("n") - F.col("place")).alias("left"), F.col("s.shingle").alias("shingle"))
+        .join(members, "number"),
+        "rare-shingles",
+    )
+    # Of two texts from different classes, one is outside the shingle's largest class.
+    largest = (
+        entries.groupBy("shingle", "root")
+        .agg(F.count("*").alias("n"))
+        .groupBy("shingle")
+        .agg(F.max_by("root", F.struct("n", "root")).alias("largest"), F.count("*").alias("classes"))
+        .where("classes > 1")
+        .select("shingle", "largest")
+    )
+    others = entries.join(largest, "shingle").where("root <> largest")
+    needed = similarity / (1 + similarity) * (F.col("a.size") + F.col("b.size")) - 1e-6
+    pairs = others.alias("a").join(
+        entries.alias("b"),
+        (F.col("a.shingle") == F.col("b.shingle"))
+        & (F.col("a.root") != F.col("b.root"))
+        & (F.least("a.left", "b.left") >= needed),
     )
-    pairs = stored(candidate_pairs(sketches, similarity), "pairs")
+    return _ordered(pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")))
+
+
+def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Those of the stored ``pairs`` (a, b) whose texts are similar when aligned."""
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     needed = stored(
         texts.join(nodes, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text")), "texts"
@@ -233,6 +272,31 @@ def similar_texts(docs: DataFrame, text: str = "text", similarity: float = SIMIL
     return both.mapInPandas(_aligned(similarity), "a string, b string")
 
 
+def text_classes(docs: DataFrame, text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
+    """Return (node, root) for the digest of every text that has near-duplicates."""
+    texts = docs.select(F.md5(text).alias("node"), F.col(text).alias("text")).where("node is not null")
+    sketches = texts.mapInPandas(_sketches, "node string, size long, keys array<long>")
+    entries = stored(sketches.select("node", "size", F.explode("keys").alias("key")).distinct(), "entries")
+    buckets = stored(_with_counts(entries), "buckets")
+    pairs = stored(candidate_pairs(buckets, similarity), "pairs")
+    roots = connected_components(_similar(pairs, texts, similarity))
+    crowded = buckets.where(F.col("count") > SMALL_BUCKET).select("node").distinct()
+    if crowded.isEmpty():
+        return roots
+    crowded = stored(
+        crowded.join(roots, "node", "left").select(
+            "node", F.monotonically_increasing_id().alias("number"), F.coalesce("root", "node").alias("root")
+        ),
+        "crowded",
+    )
+    crowded_texts = texts.join(crowded, "node").select("number", "text").dropDuplicates(["number"])
+    more = stored(pairs_between_classes(crowded_texts, crowded, similarity), "pairs")
+    if more.isEmpty():
+        return roots
+    links = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
+    return connected_components(links.union(_similar(more, texts, similarity)))
+
+
 def duplicate_classes(
     docs: DataFrame, id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY
 ) -> DataFrame:
@@ -243,7 +307,7 @@ def duplicate_classes(
     the smallest ``key`` (the text's digest). Rows repeated in full all have it. A null text
     is a class of its own; texts without a word are only equal to exact copies.
     """
-    roots = connected_components(similar_texts(docs, text, similarity))
+    roots = text_classes(docs, text, similarity)
     rows = docs.select(F.col(id).alias("id"), F.md5(text).alias("key"))
     by_text = rows.where("key is not null").groupBy("key").agg(F.min("id").alias("id"), F.count("*").alias("rows"))
     placed = stored(

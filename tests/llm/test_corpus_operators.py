@@ -128,6 +128,32 @@ def test_near_duplicates_form_classes(docs):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted([*range(20), 60, 61, 62, 63])
 
 
+def test_near_duplicates_inside_a_family_of_similar_texts(spark):
+    """Made-up letters from one template, below the similarity to each other, some with a near copy."""
+    rng = random.Random(8)
+    template = [f"t{i}" for i in range(200)]
+    texts = []
+    for i in range(400):
+        own = [f"o{i}x{k}" for k in range(42)]
+        texts.append(template + own)
+        if i % 4 == 0:
+            texts.append(template + own[:-20] + [f"c{i}x{k}" for k in range(20)])
+    rng.shuffle(texts)
+    texts = [" ".join(t) for t in texts]
+    found, counts = order_minhash.shingles([t.encode() for t in texts])
+    parts = np.split(found, np.cumsum(counts)[:-1])
+    root = list(range(len(texts)))
+    for b in range(len(texts)):
+        for a in range(b):
+            if root[a] != root[b] and order_minhash.aligned_similarity(parts[a], parts[b], 0.8):
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    assert len(set(root)) == 400
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    classes = {r["doc_id"]: r["class_id"] for r in order_minhash.duplicate_classes(docs).collect()}
+    assert [classes[i] for i in range(len(texts))] == root
+
+
 def test_alignment_respects_order():
     a = np.arange(100, dtype=np.uint64)
     assert order_minhash.aligned_similarity(a, a, 0.8) == 1
