@@ -2,9 +2,9 @@
 
 Each byte is eight binary decisions. For every decision, a tree of contexts (the last 0, 1, 2
 ... bytes) holds Krichevsky-Trofimov estimates, and the mixture over all depths is weighted
-by how well each node codes the training texts. A context becomes a node when it makes up a
-fixed share of all training positions, which bounds the tree whatever the corpus' size; what
-follows rarer contexts is counted in the nearest node above them.
+by how well each node codes the training texts. Every context of the training texts is a node,
+so the model grows with the corpus. It stays a distributed table: the parts of the tree below
+each two latest bytes are worked out apart, and texts are joined with the predictions they need.
 """
 
 from __future__ import annotations
@@ -21,162 +21,154 @@ from modelpoints.llm import wordhash
 from modelpoints.llm.staging import stored
 
 DEPTH = 5
-# Least share of training positions that a context needs to become a node.
-CONTEXT_SHARE = 1e-4
+# The tree is divided by contexts of this many bytes; what lies above them fits on one machine.
+TOP = 2
+# Texts are scored in chunks of up to 2 ** CHUNK_BITS rows, which share their predictions.
+CHUNK_BITS = 12
+# From this many rows on, a part's eight decisions are worked out one after the other.
+LARGE_PART = 50_000
 # Words with at least this share of all are sent to the tasks; rarer ones are joined.
 WORD_SHARE = 1e-6
 SMOOTHING = 0.1
 # Surrounds texts; no UTF-8 text has this byte.
 BOUNDARY = b"\xff"
-GRAM, WORD, TEXT = 0, 1, 2
+WORD, TEXT = 1, 2
 
 
-def _flat(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All texts in boundaries, the places of their bytes and ends, and each text's first place."""
+def _runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The run of DEPTH + 1 bytes that ends at each byte and end of all texts, and each text's first."""
     data = np.frombuffer(b"".join(BOUNDARY * DEPTH + t + BOUNDARY for t in texts), np.uint8)
     sizes = np.array([len(t) + 1 for t in texts])
     ends = np.cumsum(sizes)
     places = np.arange(ends[-1]) + np.repeat(np.arange(1, len(texts) + 1) * DEPTH, sizes)
-    return data, places, ends - sizes
+    runs = np.zeros(len(places), np.int64)
+    for back in range(DEPTH, -1, -1):
+        runs = (runs << 8) | data[places - back]
+    return runs, ends - sizes
 
 
-def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """text -> (kind, key, n): runs of DEPTH + 1 bytes, word hashes and the number of texts."""
+def _count_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """(chunk, trained, text) -> (chunk, key, n): each chunk's runs and how often training texts have them."""
+    for batch in batches:
+        for chunk, rows in batch.groupby("chunk"):
+            found = []
+            for trained, some in rows.groupby("trained"):
+                for _, texts in wordhash.slices([(t or "").encode() for t in some["text"]]):
+                    keys, n = np.unique(_runs(texts)[0], return_counts=True)
+                    found.append((keys, n * int(trained)))
+            keys, at = np.unique(np.concatenate([k for k, _ in found]), return_inverse=True)
+            n = np.bincount(at, np.concatenate([n for _, n in found])).astype(np.int64)
+            yield pd.DataFrame({"chunk": chunk, "key": keys, "n": n})
+
+
+def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """text -> (kind, key, n): word hashes and the number of texts."""
     for batch in batches:
         for _, texts in wordhash.slices([(t or "").encode() for t in batch["text"]]):
-            data, places, _ = _flat(texts)
-            grams = np.zeros(len(places), np.int64)
-            for back in range(DEPTH, -1, -1):
-                grams = (grams << 8) | data[places - back]
             hashes, _ = wordhash.words(texts, wordhash.WHITE_SPACE)
-            for kind, keys in ((GRAM, grams), (WORD, hashes.view(np.int64))):
-                keys, n = np.unique(keys, return_counts=True)
-                yield pd.DataFrame({"kind": kind, "key": keys, "n": n})
+            keys, n = np.unique(hashes.view(np.int64), return_counts=True)
+            yield pd.DataFrame({"kind": WORD, "key": keys, "n": n})
             yield pd.DataFrame({"kind": [TEXT], "key": [0], "n": [len(texts)]})
 
 
+def _lgamma(x: np.ndarray) -> np.ndarray:
+    """Stirling's series at x + 8, led back to x."""
+    y = x + 8
+    series = (y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y**3) + 1 / (1260 * y**5)
+    return series - np.log(np.prod([x + i for i in range(8)], axis=0))
+
+
 def _log_kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Natural logarithm of the KT probability of a sequence with these counts."""
-    lgamma = np.vectorize(math.lgamma, otypes=[float])
+    return _lgamma(zeros + 0.5) + _lgamma(ones + 0.5) - _lgamma(zeros + ones + 1.0) - math.log(math.pi)
 
-    def at(x: np.ndarray) -> np.ndarray:
-        values, places = np.unique(x, return_inverse=True)
-        return lgamma(values)[places].reshape(x.shape)
 
-    return at(zeros + 0.5) + at(ones + 0.5) - at(zeros + ones + 1.0) - math.log(math.pi)
+@dataclass
+class Level:
+    """The decisions in all contexts of one length.
 
+    A code is the context and, in its last byte, the bits of the next byte decided so far
+    behind a 1. ``stop`` is the weight of a node's own estimate against the longer contexts.
+    """
 
-def _decisions(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How often each of the 255 binary decisions was 0 and 1, from counts of the next byte."""
-    nodes = np.zeros((len(counts), 512))
-    nodes[:, 256:] = counts
-    for node in range(255, 0, -1):
-        nodes[:, node] = nodes[:, 2 * node] + nodes[:, 2 * node + 1]
-    return nodes[:, 2:512:2], nodes[:, 3:512:2]
+    codes: np.ndarray
+    zeros: np.ndarray
+    ones: np.ndarray
+    weighted: np.ndarray
+    stop: np.ndarray | float = 1.0
+
+    def above(self, depth: int) -> tuple[Level, np.ndarray]:
+        """The level of contexts of ``depth`` bytes, one less than here, and each node's place in it."""
+        codes, place = np.unique(self.codes & ((1 << 8 * (depth + 1)) - 1), return_inverse=True)
+        zeros, ones, below = (np.bincount(place, x, len(codes)) for x in (self.zeros, self.ones, self.weighted))
+        own = _log_kt(zeros, ones) - math.log(2)
+        weighted = np.logaddexp(own, below - math.log(2))
+        return Level(codes, zeros, ones, weighted, np.exp(own - weighted)), place
+
+    def pass_down(self, mixed: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Add the own estimates to the mixture so far; ``reach`` is the weight left for longer contexts."""
+        one = (self.ones + 0.5) / (self.zeros + self.ones + 1)
+        return mixed + reach * self.stop * one, reach * (1 - self.stop)
+
+
+def _parts(keys: np.ndarray, n: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, list[tuple[Level, np.ndarray]]]]:
+    """For some decisions at a time: the bit and node of each run, and the levels from DEPTH up to TOP."""
+    every = np.arange(8)
+    for bits in [every] if len(keys) < LARGE_PART else every[:, None]:
+        byte = keys & 255
+        decided = (256 + byte) >> (8 - bits[:, None])
+        is_one = ((byte >> (7 - bits[:, None])) & 1).ravel()
+        codes, at = np.unique((keys & ~np.int64(255) | decided).ravel(), return_inverse=True)
+        seen = np.tile(n, len(bits)).astype(float)
+        ones = np.bincount(at, seen * is_one, len(codes))
+        zeros = np.bincount(at, seen * (1 - is_one), len(codes))
+        levels = [(Level(codes, zeros, ones, _log_kt(zeros, ones)), at)]
+        for depth in range(DEPTH - 1, TOP - 1, -1):
+            levels.append(levels[-1][0].above(depth))
+        yield is_one, at, levels
+
+
+def part_roots(runs: pd.DataFrame) -> pd.DataFrame:
+    """The nodes at depth TOP over counted ``runs`` (key, n) that have all runs of their contexts."""
+    roots = [levels[-1][0] for _, _, levels in _parts(runs["key"].to_numpy(), runs["n"].to_numpy())]
+    return pd.concat(
+        pd.DataFrame({"code": r.codes, "zeros": r.zeros, "ones": r.ones, "weighted": r.weighted}) for r in roots
+    )
 
 
-@dataclass
-class ContextTree:
-    """``step`` leads from a node to the one for the next older byte; ``log10`` has each node's
-    prediction of the next byte. Nodes from ``len(log10)`` on are ends of the way."""
-
-    step: np.ndarray
-    log10: np.ndarray
-
-    def score(self, texts: list[bytes]) -> np.ndarray:
-        """log10 probability of each text with its end."""
-        data, places, firsts = _flat(texts)
-        at = np.zeros(len(places), np.int32)
-        for back in range(1, DEPTH + 1):
-            at = self.step[at, data[places - back]]
-        found = self.log10[at % len(self.log10), data[places]]
-        return np.add.reduceat(found.astype(np.float64), firsts)
-
-
-def weigh(depth: np.ndarray, context: np.ndarray, byte: np.ndarray, n: np.ndarray) -> ContextTree:
-    """Build the weighted tree from counts of the byte that follows each context."""
-    codes = context * 8 + depth
-    nodes, row = np.unique(codes, return_inverse=True)
-    order = np.lexsort((nodes >> 3, nodes & 7))  # by depth
-    rank = np.empty(len(nodes), np.int64)
-    rank[order] = np.arange(len(nodes))
-    nodes = nodes[order]
-    counts = np.zeros((len(nodes), 256))
-    np.add.at(counts, (rank[row], byte), n)
-    level, contexts = nodes & 7, nodes >> 3
-
-    place = {int(c): i for i, c in enumerate(nodes)}
-    above = (contexts & ((np.int64(1) << (8 * np.maximum(level - 1, 0))) - 1)) * 8 + level - 1
-    parent = np.array([-1, *(place[int(c)] for c in above[1:])])
-    zeros, ones = _decisions(counts)
-    own = _log_kt(zeros, ones)
-    # What follows contexts that are no nodes themselves counts as one more leaf.
-    rest_zeros, rest_ones = zeros.copy(), ones.copy()
-    np.subtract.at(rest_zeros, parent[1:], zeros[1:])
-    np.subtract.at(rest_ones, parent[1:], ones[1:])
-    inner = np.isin(np.arange(len(nodes)), parent)
-    below = np.where(inner[:, None], _log_kt(rest_zeros.clip(0), rest_ones.clip(0)), 0.0)
-    weighted = own.copy()
-    for i in range(len(nodes) - 1, -1, -1):
-        if inner[i]:
-            weighted[i] = np.logaddexp(own[i], below[i]) - math.log(2)
-        if i:
-            below[parent[i]] += weighted[i]
-    stop = np.ones_like(own)
-    stop[inner] = np.exp(own[inner] - math.log(2) - weighted[inner])
-
-    one = (ones + 0.5) / (zeros + ones + 1)
-    rest_one = (rest_ones + 0.5) / (rest_zeros + rest_ones + 1)
-    mixed, reach = np.zeros_like(own), np.ones_like(own)
-    for i in range(len(nodes)):
-        if i:
-            mixed[i] = mixed[parent[i]] + reach[parent[i]] * stop[parent[i]] * one[parent[i]]
-            reach[i] = reach[parent[i]] * (1 - stop[parent[i]])
-    chance = mixed + reach * (stop * one + (1 - stop) * rest_one)
-
-    log10 = np.zeros((len(nodes), 256))
-    values = np.arange(256)
-    for bit in range(8):
-        decision = (256 + values) >> (8 - bit)
-        is_one = (values >> (7 - bit)) & 1
-        p = chance[:, decision - 1]
-        log10 += np.log10(np.where(is_one, p, 1 - p))
-    step = np.repeat(np.arange(2 * len(nodes), dtype=np.int32)[:, None], 256, axis=1)
-    step[: len(nodes)] += len(nodes)
-    older = (contexts >> (8 * np.maximum(level - 1, 0))) & 255
-    step[parent[1:], older[1:]] = np.arange(1, len(nodes))
-    return ContextTree(step, log10.astype(np.float32))
-
-
-def _tree(grams: DataFrame) -> ContextTree:
-    """Count every context of up to DEPTH bytes and keep those with their share of positions."""
-    by_depth = F.explode(
-        F.array(
-            *(
-                F.struct(F.lit(d).alias("depth"), F.shiftright("key", 8).bitwiseAND(F.lit((1 << 8 * d) - 1)).alias("context"))
-                for d in range(DEPTH + 1)
-            )
-        )
-    )
-    following = stored(
-        grams.select(by_depth.alias("c"), F.col("key").bitwiseAND(F.lit(255)).alias("byte"), "n")
-        .groupBy("c.depth", "c.context", "byte")
-        .agg(F.sum("n").alias("n")),
-        "contexts",
-    )
-    total = following.where("depth = 0").agg(F.sum("n")).first()[0] or 0
-    nodes = (
-        following.groupBy("depth", "context")
-        .agg(F.sum("n").alias("seen"))
-        .where((F.col("seen") >= CONTEXT_SHARE * total) | (F.col("depth") == 0))
-        .drop("seen")
-    )
-    # At most 1 / CONTEXT_SHARE contexts of each depth reach the driver.
-    rows = following.join(nodes, ["depth", "context"]).toArrow()
-    columns = [rows[c].to_numpy() for c in ("depth", "context", "byte", "n")]
-    if not len(columns[0]):
-        columns = [np.zeros(1, np.int64)] * 4
-    return weigh(*(c.astype(np.int64) for c in columns))
+def top_mixture(roots: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each node at depth TOP: its code, the mixture of all shorter contexts and the weight left."""
+    roots = roots.sort_values("code")
+    levels = [(Level(*(roots[c].to_numpy() for c in ("code", "zeros", "ones", "weighted"))), None)]
+    for depth in range(TOP - 1, -1, -1):
+        levels.append(levels[-1][0].above(depth))
+    mixed, reach = np.zeros(len(levels[-1][0].codes)), np.ones(len(levels[-1][0].codes))
+    for level, place in levels[:0:-1]:
+        mixed, reach = (x[place] for x in level.pass_down(mixed, reach))
+    return levels[0][0].codes, mixed, reach
+
+
+def predictions(runs: pd.DataFrame, top: tuple[np.ndarray, np.ndarray, np.ndarray]) -> pd.DataFrame:
+    """(key, log10) for ``runs`` as in ``part_roots``: the chance of each run's last byte after the others."""
+    keys = runs["key"].to_numpy()
+    log10 = np.zeros(len(keys))
+    for is_one, at, levels in _parts(keys, runs["n"].to_numpy()):
+        here = np.searchsorted(top[0], levels[-1][0].codes)
+        mixed, reach = top[1][here], top[2][here]
+        for level, place in levels[:0:-1]:
+            mixed, reach = (x[place] for x in level.pass_down(mixed, reach))
+        chance = levels[0][0].pass_down(mixed, reach)[0][at]
+        log10 += np.log10(np.where(is_one == 1, chance, 1 - chance)).reshape(-1, len(keys)).sum(axis=0)
+    return pd.DataFrame({"key": keys, "log10": log10})
+
+
+def _predicted(runs: DataFrame) -> DataFrame:
+    """(key, log10) for every run of the stored table ``runs`` (key, n)."""
+    parts = runs.groupBy(F.shiftright("key", 8).bitwiseAND(F.lit((1 << 8 * TOP) - 1)).alias("latest"))
+    roots = parts.applyInPandas(part_roots, "code long, zeros double, ones double, weighted double")
+    # At most 255 decisions for each two bytes reach the driver, whatever the corpus' size.
+    top = runs.sparkSession.sparkContext.broadcast(top_mixture(roots.toArrow().to_pandas()))
+    return parts.applyInPandas(lambda part: predictions(part, top.value), "key long, log10 double")
 
 
 def score_texts(docs: DataFrame, train: Column, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -190,9 +182,20 @@ def score_texts(docs: DataFrame, train: Column, id: str = "doc_id", text: str =
     """
     spark = docs.sparkSession
     trained = F.coalesce(train, F.lit(False))
+    rows = stored(
+        docs.select(F.col(id).alias("id"), trained.alias("trained"), F.col(text).alias("text")).withColumn(
+            "chunk", F.shiftright(F.monotonically_increasing_id(), CHUNK_BITS)
+        ),
+        "chunks",
+    )
+    used = stored(
+        rows.select("chunk", "trained", "text").mapInPandas(_count_runs, "chunk long, key long, n long"), "chunk-runs"
+    )
+    runs = stored(used.groupBy("key").agg(F.sum("n").alias("n")), "runs")
+    needed = used.select("chunk", "key").join(stored(_predicted(runs), "predictions"), "key")
     counts = stored(
-        docs.where(trained).select(F.col(text).alias("text"))
-        .mapInPandas(_count, "kind int, key long, n long")
+        rows.where("trained").select("text")
+        .mapInPandas(_count_words, "kind int, key long, n long")
         .groupBy("kind", "key")
         .agg(F.sum("n").alias("n")),
         "corpus-counts",
@@ -204,43 +207,45 @@ def score_texts(docs: DataFrame, train: Column, id: str = "doc_id", text: str =
     words = counts.where(F.col("kind") == WORD)
     frequent = F.col("n") >= WORD_SHARE * max(all_tokens, 1)
     table = words.where(frequent).select("key", "n").orderBy("key").toArrow()
-    model = spark.sparkContext.broadcast(
-        (_tree(counts.where(F.col("kind") == GRAM)), table["key"].to_numpy(), table["n"].to_numpy())
-    )
+    frequent_words = spark.sparkContext.broadcast((table["key"].to_numpy(), table["n"].to_numpy()))
     unknown = math.log10(SMOOTHING)
     of_end = math.log10(texts + SMOOTHING)
     norm = math.log10(all_tokens + SMOOTHING * (distinct + 1))
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tree, keys, n = model.value
+    def score(batch: pd.DataFrame, predicted: pd.DataFrame) -> pd.DataFrame:
+        keys, n = frequent_words.value
         log_n = np.r_[np.log10(n + SMOOTHING), 0.0]
-        for batch in batches:
-            encoded = [(t or "").encode() for t in batch["text"]]
-            for first, texts_ in wordhash.slices(encoded):
-                hashes, per_text = wordhash.words(texts_, wordhash.WHITE_SPACE)
-                hashes = hashes.view(np.int64)
-                at = np.searchsorted(keys, hashes)
-                common = np.r_[keys, 0][at] == hashes
-                common &= at < len(keys)
-                owner = np.repeat(np.arange(len(texts_)), per_text)
-                sums = np.bincount(owner, np.where(common, log_n[at], 0.0), len(texts_))
-                rare, rare_of = hashes[~common], np.bincount(owner[~common], minlength=len(texts_))
-                yield batch.iloc[first : first + len(texts_)][["id", "trained"]].assign(
+        predicted = predicted.sort_values("key")
+        known, log10 = predicted["key"].to_numpy(), predicted["log10"].to_numpy()
+        scored = []
+        for first, texts_ in wordhash.slices([(t or "").encode() for t in batch["text"]]):
+            hashes, per_text = wordhash.words(texts_, wordhash.WHITE_SPACE)
+            hashes = hashes.view(np.int64)
+            at = np.searchsorted(keys, hashes)
+            common = np.r_[keys, 0][at] == hashes
+            common &= at < len(keys)
+            owner = np.repeat(np.arange(len(texts_)), per_text)
+            sums = np.bincount(owner, np.where(common, log_n[at], 0.0), len(texts_))
+            rare, rare_of = hashes[~common], np.bincount(owner[~common], minlength=len(texts_))
+            runs_, firsts = _runs(texts_)
+            scored.append(
+                batch.iloc[first : first + len(texts_)][["id", "trained"]].assign(
                     n_tokens=per_text + 1,
                     n_common=np.bincount(owner[common], minlength=len(texts_)),
                     common_score=sums,
                     rare=np.split(rare, np.cumsum(rare_of)[:-1]),
                     n_bytes=[len(t) for t in texts_],
-                    score=tree.score(texts_),
+                    score=np.add.reduceat(log10[np.searchsorted(known, runs_)], firsts),
                 )
+            )
+        return pd.concat(scored)
 
     schema = (
         f"id {docs.schema[id].dataType.simpleString()}, trained boolean, n_tokens long, n_common long,"
         " common_score double, rare array<long>, n_bytes long, score double"
     )
     scored = stored(
-        docs.select(F.col(id).alias("id"), trained.alias("trained"), F.col(text).alias("text"))
-        .mapInPandas(score, schema)
+        rows.groupBy("chunk").cogroup(needed.groupBy("chunk")).applyInPandas(score, schema)
         .withColumn("row", F.monotonically_increasing_id()),
         "scored",
     )

@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -180,16 +181,25 @@ def test_token_files_round_trip(spark, docs, tmp_path):
 
 def test_context_tree_predictions_add_up_to_one():
     """The chances of all next bytes after any context sum to 1, and repetition is cheap."""
-    counts = Counter()
     data = b"\xff" * 5 + b"abracadabra " * 50
-    for i in range(5, len(data)):
-        for d in range(6):
-            counts[d, int.from_bytes(data[i - d : i], "big"), data[i]] += 1
-    rows = np.array([(*k, n) for k, n in counts.items()], np.int64).T
-    tree = context_tree.weigh(*rows)
-    assert np.allclose((10.0 ** tree.log10.astype(float)).sum(axis=1), 1, atol=1e-3)
-    usual, other = tree.score([b"abracadabra abra", b"zzzzzzzzzzzzzzzz"])
-    assert usual > other
+    counts = Counter(int.from_bytes(data[i - 5 : i + 1], "big") for i in range(5, len(data)))
+    contexts = {key >> 8 for key in counts} | {int.from_bytes(b"zzzzz", "big"), int.from_bytes(b"zzzra", "big")}
+    runs = pd.DataFrame([(c << 8 | byte, counts[c << 8 | byte]) for c in contexts for byte in range(256)], columns=["key", "n"])
+    found = context_tree.predictions(runs, context_tree.top_mixture(context_tree.part_roots(runs)))
+    chances = 10.0 ** found["log10"]
+    assert np.allclose(chances.groupby(found["key"] // 256).sum(), 1, atol=1e-3)
+    of = dict(zip(found["key"], found["log10"]))
+    assert of[int.from_bytes(b"abraca", "big")] > of[int.from_bytes(b"zzzzzz", "big")]
+
+
+def test_rare_contexts_enter_the_scores(spark):
+    """In made-up texts, a passage known from a few training texts among many others is cheap."""
+    rng = random.Random(4)
+    rows = [(i, "".join(rng.choice("abcdefgh ") for _ in range(2000))) for i in range(200)]
+    rows += [(1000 + i, "quixotic jumping wizards vex") for i in range(8)] + [(2001, "quixotic jumping wizards vex"), (2002, "vexquiz citojux gnipmiw sdraz")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: r["score"] / r["n_bytes"] for r in context_tree.score_texts(docs, F.col("doc_id") < 2000).collect()}
+    assert found[2001] > -1 and found[2002] < 2 * found[2001]
 
 
 def test_scores_cover_odd_rows(docs):
