@@ -116,16 +116,18 @@ class LanguageModel:
 
 
 def fit(labelled: DataFrame, text: str, language: str, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel | None:
-    """Fit on a bounded sample: texts are taken by their hashes, about as many per language."""
+    """Fit on a bounded sample: distinct texts are taken by their hashes, about as many per language."""
     rows = labelled.select(F.col(text).alias("text"), F.col(language).alias("label")).where(
         "text is not null and label is not null"
     )
-    sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+    distinct = rows.select("label", F.xxhash64("text").alias("hash")).distinct()
+    sizes = {r["label"]: r["count"] for r in distinct.groupBy("label").count().collect()}
     if not sizes:
         return None
     share = F.create_map(*(F.lit(x) for k, n in sizes.items() for x in (k, per_language / n)))
     chosen = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("label")] * 1_000_000
-    sample = stored(rows.where(chosen).mapInPandas(_feature_rows, "label string, values array<double>"), "language-sample")
+    texts = rows.where(chosen).distinct()
+    sample = stored(texts.mapInPandas(_feature_rows, "label string, values array<double>"), "language-sample")
     present = sorted(r["label"] for r in sample.select("label").distinct().collect())
     return LanguageModel(sample, present) if present else None
 

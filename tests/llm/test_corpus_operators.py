@@ -223,6 +223,20 @@ def test_languages_of_held_out_texts(spark):
     assert {r["lang_pred"] for r in language_id.identify(docs, F.lit(False)).collect()} == {"und"}
 
 
+def test_copies_do_not_crowd_out_a_language(spark):
+    """Made-up words; nearly all German rows are copies of one text."""
+    rng = random.Random(2)
+    endings = {"en": "ing the tion", "de": "ung der keit"}
+    rows = [
+        (" ".join(rng.choice("bar mol tan ri".split()) + rng.choice(e.split()) for _ in range(30)), lang)
+        for lang, e in endings.items() for _ in range(40)
+    ]
+    copies = spark.range(200_000).select(F.lit("molung tander rikeit").alias("text"), F.lit("de").alias("lang"))
+    model = language_id.fit(spark.createDataFrame(rows, "text string, lang string").union(copies), "text", "lang")
+    found, _ = model.predict([text.encode() for text, _ in rows])
+    assert list(found) == [lang for _, lang in rows]
+
+
 def test_preferences_share_their_prompt(spark):
     """Made-up chat turns."""
     schema = "conv_id long, turn long, role string, text string"
