@@ -12,6 +12,7 @@ from modelpoints.llm import (
     language_id,
     mixing,
     order_minhash,
+    periodic_runs,
     quality,
     sharding,
     token_files,
@@ -119,3 +120,28 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return language_id.identify(docs, train=_fold(5) != 0).select(
         "doc_id", (~F.col("trained")).alias("held_out"), "lang_pred", "score"
     )
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """For every document its strongest run and digests of all runs and of the collapsed text.
+
+    The strongest run holds its period most often; of equal ones the first, then the shortest
+    period, stands.
+    """
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    best = F.array_min(
+        F.transform(
+            "runs",
+            lambda r: F.struct((-r.length / r.period).alias("rank"), r.start.alias("start"), r.period.alias("period"), r.length.alias("length")),
+        )
+    )
+    return periodic_runs.periodic_runs(docs).withColumn("best", best).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.start",
+        "best.length",
+        "best.period",
+        F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
