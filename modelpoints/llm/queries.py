@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from modelpoints.llm import (
     context_tree,
     decontamination,
+    hard_negatives,
     language_id,
     mixing,
     order_minhash,
@@ -145,3 +146,8 @@ def run_report(docs: DataFrame) -> DataFrame:
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def vector_hard_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives of every hundredth vector's five best positives."""
+    return hard_negatives.hard_negatives(vectors, anchor=F.col("vec_id") % 100 == 0)
