@@ -15,6 +15,7 @@ from modelpoints.llm import (
     order_minhash,
     periodic_runs,
     quality,
+    retrieval_packing,
     sharding,
     token_files,
 )
@@ -151,3 +152,18 @@ def run_report(docs: DataFrame) -> DataFrame:
 def vector_hard_negatives(vectors: DataFrame) -> DataFrame:
     """Hard negatives of every hundredth vector's five best positives."""
     return hard_negatives.hard_negatives(vectors, anchor=F.col("vec_id") % 100 == 0)
+
+
+def packed_documents(spark: SparkSession, tables_dir: str, ranks: str | None = None) -> DataFrame:
+    """The pieces of all documents in sequences of 1024 tokens, with their checksums.
+
+    ``ranks`` is a byte-pair rank file, by default byte_bpe_50k.tiktoken in the folder that the
+    environment variable TOKENIZER_DIR names.
+    """
+    ranks = ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    pieces = retrieval_packing.pack_by_retrieval(
+        table(spark, tables_dir, "documents"), token_files.read_tokenizer(ranks)
+    )
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
