@@ -37,7 +37,8 @@ def with_product_model(
     The lookup's own key columns are kept under ``prefix`` (empty prefix keeps only the
     name and term fields); with a prefix every lookup column is added as ``prefix+name``.
     """
-    renamed = ul_model.select([F.col(c).alias(f"_lk_{c}") for c in UL_MODEL_COLUMNS])
+    columns = ul_model.columns if prefix else UL_MODEL_COLUMNS
+    renamed = ul_model.select([F.col(f"`{c}`").alias(f"_lk_{c}") for c in columns])
     cond = (
         (df["packcode"] == renamed["_lk_packcode"])
         & (df[plan_col] == renamed["_lk_product"])
@@ -46,27 +47,22 @@ def with_product_model(
     joined = df.join(renamed, cond, "left")
     keep_keys = bool(prefix)
     out = []
-    for c in UL_MODEL_COLUMNS:
+    for c in columns:
         if c in ("packcode", "product", "dist") and not keep_keys:
             continue
-        out.append(F.col(f"_lk_{c}").alias(f"{prefix}{c}"))
+        out.append(F.col(f"`_lk_{c}`").alias(f"{prefix}{c}"))
     return joined.select(*[F.col(c) for c in df.columns], *out)
 
 
 def audit_join(cov: DataFrame, dist_model: DataFrame, spcode: DataFrame, ul_model: DataFrame) -> DataFrame:
     """Coverage joined to all three lookups, laid out for inspection: six extract
     fields, the channel code, then every product-lookup column as matched (so ``dist``
-    is null whenever the product lookup misses)."""
+    is null whenever the product lookup misses), undeclared ones included. A lookup column
+    named like an extract field gets the ending ``_model``."""
     staged = with_channel(with_distributor(cov, dist_model), spcode)
     staged = with_product_model(staged, ul_model, prefix="m_")
+    fields = ["period", "polno", "packcode_orig", "plan", "partner", "branchcode", "ppstat", "spcode"]
     return staged.select(
-        "period",
-        "polno",
-        F.col("packcode").alias("packcode_orig"),
-        "plan",
-        "partner",
-        "branchcode",
-        "ppstat",
-        "spcode",
-        *[F.col(f"m_{c}").alias(c) for c in UL_MODEL_COLUMNS],
+        *[F.col(f.removesuffix("_orig")).alias(f) for f in fields],
+        *[F.col(f"`m_{c}`").alias(f"{c}_model" if c.lower() in fields else c) for c in ul_model.columns],
     )

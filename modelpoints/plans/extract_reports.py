@@ -355,7 +355,8 @@ SELECT NULL, NULL, NULL, 'several_valuation_dates' FROM val_date WHERE period =
 
 def duplicate_coverage_keys_report(spark: SparkSession, tables_dir: str, period: int = 201902) -> DataFrame:
     """(polno, plan) pairs held by several in-force rows."""
-    return duplicate_coverage_keys(_cov(spark, tables_dir, period)).drop("period")
+    cov = in_force(read_snapshot(spark, tables_dir, period, undeclared=True))
+    return duplicate_coverage_keys(cov).drop("period")
 
 
 DUPLICATE_COVERAGE_KEYS_SQL = with_ctes(NORMALISED_EXTRACT_CTE) + f"""

@@ -231,7 +231,7 @@ def audit(spark: SparkSession, tables_dir: str, period: int | None) -> DataFrame
 
 def store_audit(spark: SparkSession, tables_dir: str, path: str, period: int = 201902) -> DataFrame:
     """Store the month's lookup audit at ``path``, replacing the previous one."""
-    write_replacing(audit(spark, tables_dir, period).select(*AUDIT_COLUMNS), path)
+    write_replacing(audit(spark, tables_dir, period).drop("period"), path)
     return spark.read.parquet(path)
 
 
@@ -245,14 +245,14 @@ def lookup_audit(spark: SparkSession, tables_dir: str, period: int = 201902) ->
     """The month's lookup audit, stored and read back."""
     from modelpoints.session import run_dir
 
-    return store_audit(spark, tables_dir, os.path.join(run_dir(spark, "lookup_audit"), "ul_null_values"), period)
+    return store_audit(spark, tables_dir, os.path.join(run_dir(spark, "lookup_audit"), "lookup_audit"), period)
 
 
 def null_precheck(spark: SparkSession, tables_dir: str, period: int = 201902) -> DataFrame:
     """Audit rows whose lookups miss or leave a field null."""
     from modelpoints.session import run_dir
 
-    return precheck(spark, tables_dir, os.path.join(run_dir(spark, "null_precheck"), "ul_null_values"), period)
+    return precheck(spark, tables_dir, os.path.join(run_dir(spark, "null_precheck"), "lookup_audit"), period)
 
 
 _AUDIT_SELECT = """
@@ -274,8 +274,7 @@ NULL_PRECHECK_SQL = LOOKUP_AUDIT_SQL + " WHERE " + _AUDIT_NULLS
 
 def precheck_all_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The null pre-check of every month at once, with a leading period column."""
-    df = audit(spark, tables_dir, None)
-    return rows_with_nulls(df.select("period", *AUDIT_COLUMNS))
+    return rows_with_nulls(audit(spark, tables_dir, None))
 
 
 PRECHECK_ALL_PERIODS_SQL = with_ctes(NORMALISED_EXTRACT_CTE, NORMALISED_LOOKUPS_CTE) + (

@@ -31,6 +31,7 @@ from modelpoints.plans.sql import (
     PREM_FREQ_SQL,
     with_ctes,
 )
+from modelpoints.schemas import VAL_DATE
 from modelpoints.sources import load_lookups, read_snapshot, read_table
 
 
@@ -77,10 +78,10 @@ def new_business(model_points: DataFrame) -> DataFrame:
     )
 
 
-def _inputs(spark: SparkSession, tables_dir: str, period: int | None, cfg: RunConfig):
+def _inputs(spark: SparkSession, tables_dir: str, period: int | None, cfg: RunConfig, dated: bool = True):
     lk = load_lookups(spark, tables_dir, cfg.broadcast_max_rows)
     extract = read_snapshot(spark, tables_dir, period)
-    val_date = read_table(spark, tables_dir, "val_date")
+    val_date = read_table(spark, tables_dir, "val_date") if dated else spark.createDataFrame([], VAL_DATE)
     if period is not None:
         val_date = val_date.where(F.col("period") == period)
     return extract, lk, val_date
@@ -88,9 +89,11 @@ def _inputs(spark: SparkSession, tables_dir: str, period: int | None, cfg: RunCo
 
 def model_points_for(
     spark: SparkSession, tables_dir: str, period: int | None, cfg: RunConfig = RunConfig(),
-    keep_period: bool = False,
+    keep_period: bool = False, dated: bool = True,
 ) -> DataFrame:
-    extract, lk, val_date = _inputs(spark, tables_dir, period, cfg)
+    """Model points of one month, or of all when ``period`` is None. Without ``dated`` no
+    valuation dates are read, and no point counts as new business."""
+    extract, lk, val_date = _inputs(spark, tables_dir, period, cfg, dated)
     return build_model_points(
         extract, lk.dist_model, lk.spcode, lk.ul_model, val_date, cfg, keep_period,
         store_policy_tables(in_force(extract), cfg),
@@ -188,7 +191,8 @@ def grouped_model_points(spark: SparkSession, tables_dir: str, period: int = 201
     """The month's model points compressed for the projection: one row for all of like
     product, person, entry year and terms, with their number and total amounts."""
     totals = [F.sum(c).cast("decimal(28,2)").alias(c) for c in ("annual_prem", "sum_assured", "val_units")]
-    return model_point_build(spark, tables_dir, period).groupBy(*GROUPING_COLUMNS).agg(
+    points = model_points_for(spark, tables_dir, period, RunConfig(period=period), dated=False)
+    return points.groupBy(*GROUPING_COLUMNS).agg(
         F.count("*").alias("init_pols_if"), *totals
     )
 

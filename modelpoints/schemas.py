@@ -81,6 +81,22 @@ VAL_DATE = T.StructType(
     [T.StructField("period", T.IntegerType()), T.StructField("end_date_e", T.DateType())]
 )
 
+# The product lookup's dated versions.
+UL_MODEL_HISTORY = T.StructType([*UL_MODEL.fields, T.StructField("valid_from", T.DateType())])
+
+# Model points of the older system.
+LEGACY_POINTS = T.StructType(
+    [
+        T.StructField("polno", T.StringType()),
+        T.StructField("period", T.IntegerType()),
+        T.StructField("product", T.StringType()),
+        T.StructField("age_at_entry", T.IntegerType()),
+        T.StructField("annual_prem", T.DecimalType(18, 2)),
+        T.StructField("sum_assured", T.DecimalType(18, 2)),
+        T.StructField("val_units", T.DecimalType(18, 2)),
+    ]
+)
+
 TABLES = {
     "struc_ul": STRUC_UL,
     "gmdt": GMDT,
@@ -88,6 +104,8 @@ TABLES = {
     "spcode": SPCODE,
     "ul_model": UL_MODEL,
     "val_date": VAL_DATE,
+    "ul_model_history": UL_MODEL_HISTORY,
+    "legacy_points": LEGACY_POINTS,
 }
 
 # Code columns of the extract that compare upper-cased without trailing blanks.

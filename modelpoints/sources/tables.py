@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -101,24 +102,30 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class Lookups:
-    """The three product lookups with normalised codes, broadcast when size allows."""
+    """The three product lookups with normalised codes, broadcast when size allows.
 
-    dist_model: DataFrame
-    spcode: DataFrame
-    ul_model: DataFrame
+    Each is read at its first use, with undeclared columns after the declared ones."""
 
+    spark: SparkSession
+    tables_dir: str
+    max_rows: int
 
-def load_lookups(spark: SparkSession, tables_dir: str, max_rows: int = 1_000_000) -> Lookups:
-    frames = {}
-    for name, codes in schemas.LOOKUP_CODE_COLUMNS.items():
-        df = normalise_codes(read_table(spark, tables_dir, name), codes)
-        frames[name] = bounded_broadcast(df, max_rows)
-    return Lookups(frames["ul_dist_model"], frames["spcode"], frames["ul_model"])
+    def _load(self, name: str) -> DataFrame:
+        rows = read_table(self.spark, self.tables_dir, name, undeclared=True)
+        return bounded_broadcast(normalise_codes(rows, schemas.LOOKUP_CODE_COLUMNS[name]), self.max_rows)
+
+    @cached_property
+    def dist_model(self) -> DataFrame:
+        return self._load("ul_dist_model")
 
+    @cached_property
+    def spcode(self) -> DataFrame:
+        return self._load("spcode")
 
-def read_val_date(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "val_date")
+    @cached_property
+    def ul_model(self) -> DataFrame:
+        return self._load("ul_model")
 
 
-def lit_period(period: int) -> Column:
-    return F.lit(period).cast("int")
+def load_lookups(spark: SparkSession, tables_dir: str, max_rows: int = 1_000_000) -> Lookups:
+    return Lookups(spark, tables_dir, max_rows)
