@@ -11,6 +11,7 @@ from modelpoints.sources.tables import (
     table_path,
 )
 from modelpoints.sources.sinks import (
+    replace_partitions,
     write_month_partition,
     write_new_table,
     write_partitioned,
@@ -25,6 +26,7 @@ __all__ = [
     "read_gmdt",
     "read_snapshot",
     "read_table",
+    "replace_partitions",
     "table_path",
     "write_month_partition",
     "write_new_table",

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 
@@ -32,6 +34,19 @@ def write_partitioned(df: DataFrame, path: str, column: str | list[str] = "perio
     )
 
 
+def replace_partitions(df: DataFrame, path: str, touched: Sequence[Row]) -> None:
+    """Replace the partitions named by the rows ``touched`` (their fields are the partition
+    columns); one that ``df`` has no rows for is emptied. ``df`` must not read from ``path``."""
+    columns = list(touched[0].asDict())
+    write_partitioned(df, path, columns)
+    present = set(map(tuple, df.select(*columns).distinct().collect()))
+    empty = df.sparkSession.createDataFrame([], df.drop(*columns).schema)
+    for row in touched:
+        if tuple(row) not in present:
+            folder = "/".join(f"{name}={value}" for name, value in row.asDict().items())
+            empty.write.mode("overwrite").parquet(f"{path}/{folder}")
+
+
 def write_month_partition(df: DataFrame, path: str, period: int) -> None:
     """Replace month ``period`` of a month-partitioned table with ``df``'s rows.
 

@@ -10,7 +10,17 @@ from modelpoints.plans import extract_reports as er
 from modelpoints.plans import lookup_reports as lr
 from modelpoints.plans import policy_reports as pr
 from modelpoints.plans import portfolio_checks as pc
-from modelpoints.plans import ingest, model_points, movements
+from modelpoints.plans import (
+    catch_up,
+    file_movements,
+    history,
+    ingest,
+    model_points,
+    movements,
+    reconciliation,
+    system_comparison,
+    thresholds,
+)
 
 REPORTS = {
     "period_snapshot": (er.period_snapshot, er.PERIOD_SNAPSHOT_SQL),
@@ -20,6 +30,16 @@ REPORTS = {
     "legacy_rule_impact": (er.legacy_rule_impact, er.LEGACY_RULE_IMPACT_SQL),
     "model_point_files": (model_points.model_point_files, model_points.MODEL_POINT_FILES_SQL),
     "in_force_roll_forward": (movements.in_force_roll_forward, movements.IN_FORCE_ROLL_FORWARD_SQL),
+    "coverage_history": (history.coverage_history, history.COVERAGE_HISTORY_SQL),
+    "legacy_system_comparison": (
+        system_comparison.legacy_system_comparison, system_comparison.LEGACY_SYSTEM_COMPARISON_SQL,
+    ),
+    "model_point_catch_up": (catch_up.model_point_catch_up, catch_up.MODEL_POINT_CATCH_UP_SQL),
+    "product_file_movement": (file_movements.product_file_movement, file_movements.PRODUCT_FILE_MOVEMENT_SQL),
+    "source_to_points_reconciliation": (
+        reconciliation.source_to_points_reconciliation, reconciliation.SOURCE_TO_POINTS_RECONCILIATION_SQL,
+    ),
+    "threshold_sensitivity": (thresholds.threshold_sensitivity, thresholds.THRESHOLD_SENSITIVITY_SQL),
     "policy_exit_rates": (movements.policy_exit_rates, movements.POLICY_EXIT_RATES_SQL),
     "valuation_period": (er.valuation_period, er.VALUATION_PERIOD_SQL),
     "in_force_coverages": (er.in_force_coverages, er.IN_FORCE_COVERAGES_SQL),
