@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import zlib
 from collections.abc import Iterator
-from itertools import chain
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from modelpoints.llm.staging import stored
 
-# Words whose ids a task remembers before it starts afresh.
+# Words whose ids a worker remembers before it starts afresh.
 REMEMBERED_WORDS = 1_000_000
 _ASCII_WORD = re.compile(r"([A-Za-z]+)([.,;:!?]?)")
 
@@ -29,8 +30,8 @@ def read_tokenizer(path: str) -> str:
         return file.read()
 
 
-class WordEncoder:
-    """Encodes whole texts, each distinct word once.
+class WordEncoder(dict):
+    """Encodes whole texts to packed 32-bit ids, each distinct word once.
 
     Holds for tokenizers that break at blanks and drop them. If one also lower-cases and parts
     letters from punctuation, an English word goes straight to its merge rules, with or
@@ -38,53 +39,56 @@ class WordEncoder:
     """
 
     def __init__(self, tokenizer: str):
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.whole = Tokenizer.from_str(tokenizer)
-        self.known: dict[str, tuple[int, ...]] = {}
-        self.parts: dict[str, tuple[int, ...]] = {"": ()}
+        self.parts: dict[str, bytes] = {"": b""}
         ids = [e.ids for e in self.whole.encode_batch(["Probe,", "probe", ","], add_special_tokens=False)]
-        self.plain = ids[0] == ids[1] + ids[2] and self._merge("probe") == tuple(ids[1])
-
-    def _merge(self, word: str) -> tuple[int, ...]:
-        return tuple([token.id for token in self.whole.model.tokenize(word)])
-
-    def _learn(self, words: set[str]) -> None:
-        others, known, parts = [], self.known, self.parts
-        for word in words:
-            found = self.plain and _ASCII_WORD.fullmatch(word)
-            if not found:
-                others.append(word)
-                continue
-            letters, mark = found[1].lower(), found[2]
-            for part in (letters, mark):
-                if part not in parts:
-                    parts[part] = self._merge(part)
-            known[word] = parts[letters] + parts[mark]
-        for word, found in zip(others, self.whole.encode_batch_fast(others, add_special_tokens=False)):
-            known[word] = tuple(found.ids)
-
-    def encode(self, text: str) -> list[int]:
-        words = text.replace("\n", " ").split(" ")
-        new = set(words).difference(self.known)
-        if new:
-            if len(self.known) + len(new) > REMEMBERED_WORDS:
-                self.known, self.parts, new = {}, {"": ()}, set(words)
-            self._learn(new)
-        return list(chain.from_iterable(map(self.known.__getitem__, words)))
+        self.plain = ids[0] == ids[1] + ids[2] and self._merge("probe") == _packed(ids[1])
+
+    def _merge(self, word: str) -> bytes:
+        return _packed([token.id for token in self.whole.model.tokenize(word)])
+
+    def _part(self, part: str) -> bytes:
+        if part not in self.parts:
+            self.parts[part] = self._merge(part)
+        return self.parts[part]
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+            self.parts = {"": b""}
+        found = self.plain and _ASCII_WORD.fullmatch(word)
+        if found:
+            ids = self._part(found[1].lower()) + self._part(found[2])
+        else:
+            ids = _packed(self.whole.encode(word, add_special_tokens=False).ids)
+        self[word] = ids
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}i", *ids)
+
+
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer: str) -> WordEncoder:
+    """The Python worker's encoder, which later tasks of the worker use again."""
+    return WordEncoder(tokenizer)
 
 
 def _encoder(tokenizer: str, end_id: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder, end = word_encoder(tokenizer), _packed([end_id])
         for batch in batches:
-            ids = [
-                np.array([*encoder.encode(text or ""), end_id], np.int32)
-                for text in batch.column("text").to_pylist()
-            ]
-            offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            tokens = pa.ListArray.from_arrays(offsets, np.concatenate([*ids, np.zeros(0, np.int32)]))
+            ids = [encoder.encode(text.as_py() or "") + end for text in batch.column("text")]
+            offsets = np.cumsum([0, *map(len, ids)]) // len(end)
+            tokens = pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(ids), "<i4"))
             yield pa.RecordBatch.from_arrays([batch.column("id"), tokens], ["id", "tokens"])
 
     return encode
