@@ -8,11 +8,15 @@ stores a payload that occurs several times once.
 
 from __future__ import annotations
 
+import gzip
+import re
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from modelpoints.llm.staging import broadcast_if_small, stored
+
 # Records are passed on in portions of about this many bytes.
 PORTION_BYTES = 8_000_000
 # Payloads of at least this many bytes are stored once.
@@ -24,6 +28,12 @@ ARC_COLUMNS = {
     "2": "url ip date type status checksum location offset file length".split(),
 }
 RECORD_END = "\r\n\r\n"
+# Records of one WARC file; a reader holds a whole file.
+FILE_RECORDS = 10_000
+# A record header ends with the date, further fields and the length.
+_ARC_HEADER = re.compile(r"\S+ \S+ \d{8,} (.* )?\d+")
+# Bytes of an HTTP header become characters one by one, so that none is lost.
+HTTP_CHARSET = "ISO-8859-1"
 
 
 def _files(spark: SparkSession, path: str) -> DataFrame:
@@ -43,6 +53,11 @@ def _portions(records: Iterator[dict], columns: list[str]) -> Iterator[pd.DataFr
         yield pd.DataFrame(rows, columns=columns)
 
 
+def _plain(data: bytes) -> bytes:
+    """An archive's bytes, unpacked if it is compressed as a whole or record by record."""
+    return gzip.decompress(data) if data.startswith(b"\x1f\x8b") else data
+
+
 def _http(content: bytes) -> tuple[bytes, bytes]:
     """Header lines and body of an HTTP response; other content is all body."""
     if not content.startswith(b"HTTP/"):
@@ -52,14 +67,19 @@ def _http(content: bytes) -> tuple[bytes, bytes]:
 
 
 def parse_arc(path: str, data: bytes) -> Iterator[dict]:
-    """The records of one ARC file, without its version block."""
+    """The records of one ARC file, without its version block.
+
+    The file may be compressed. A line that is no record header where one should be is passed
+    over, and so is everything up to the next header.
+    """
+    data = _plain(data)
     at, columns = 0, ARC_COLUMNS["1"]
     while at < len(data):
         end = data.find(b"\n", at)
         if end < 0:
             break
         line = data[at:end].decode("utf-8", "replace").strip()
-        if not line:  # between records
+        if not _ARC_HEADER.fullmatch(line):  # blank between records, or damaged
             at = end + 1
             continue
         length = int(line.rsplit(" ", 1)[-1])
@@ -72,7 +92,7 @@ def parse_arc(path: str, data: bytes) -> Iterator[dict]:
             yield {
                 "archive": path, "offset": at, "url": fields["url"],
                 "ip": fields["ip"], "date": fields["date"], "type": fields["type"],
-                "head": head.decode("utf-8", "replace"), "payload": payload,
+                "head": head.decode(HTTP_CHARSET), "payload": payload,
             }
         at = end + 1 + length
 
@@ -114,29 +134,39 @@ def with_warc_fields(records: DataFrame, order: Column, revisit_bytes: int = REV
         _identifier("archive", "offset").alias("record_id"),
         F.sha1("payload").alias("digest"),
         F.octet_length("payload").alias("bytes"),
-        order.alias("_order"),
     )
-    large = known.where(F.col("bytes") >= revisit_bytes)
-    originals = large.groupBy(F.col("digest").alias("_digest")).agg(
-        F.max(F.struct(F.col("_order"), F.col("record_id"))).alias("_last")
+    # Revisits are found among identifiers and digests, so that no payload is shuffled for it.
+    large = stored(
+        known.where(F.col("bytes") >= revisit_bytes).select("record_id", "digest", order.alias("order")), "payload-digests"
+    )
+    originals = large.groupBy("digest").agg(
+        F.max(F.struct("order", "record_id")).alias("last"), F.count("*").alias("records")
+    ).where("records > 1")
+    revisits = stored(
+        large.join(originals, "digest").where("record_id <> last.record_id").select(
+            F.col("record_id").alias("_revisit"), F.col("last.record_id").alias("_original")
+        ),
+        "revisits",
     )
-    original = F.col("_last.record_id")
-    repeats = (F.col("bytes") >= revisit_bytes) & (F.col("record_id") != original)
+    repeats = F.col("_original").isNotNull()
     date = F.regexp_replace("date", r"^(\d{4})(\d\d)(\d\d)(\d\d)(\d\d)(\d\d)$", "$1-$2-$3T$4:$5:$6Z")
-    return known.join(originals, F.col("digest") == F.col("_digest"), "left").select(
+    return known.join(broadcast_if_small(revisits), F.col("record_id") == F.col("_revisit"), "left").select(
         "url", "ip", "type", "head", "bytes", "digest", "record_id",
         date.alias("date"),
         F.when(repeats, "revisit").when(F.col("head") != "", "response").otherwise("resource").alias("record_type"),
-        F.when(repeats, original).alias("refers_to"),
-        F.when(~F.coalesce(repeats, F.lit(False)), F.col("payload")).alias("payload"),
+        F.col("_original").alias("refers_to"),
+        F.when(~repeats, F.col("payload")).alias("payload"),
     )
 
 
 def write_warc(records: DataFrame, path: str) -> None:
-    """Write records as WARC 1.0 files. Spark's text writer ends each with two line breaks."""
+    """Write records as compressed WARC 1.0 files of at most ``FILE_RECORDS`` records.
+
+    Spark's text writer ends each record with two line breaks.
+    """
     http = F.col("head") != ""
     head = F.when(http, F.concat("head", F.lit("\r\n\r\n"))).otherwise("")
-    block = F.concat(head.cast("binary"), F.coalesce("payload", F.lit("").cast("binary")))
+    block = F.concat(F.encode(head, HTTP_CHARSET), F.coalesce("payload", F.lit("").cast("binary")))
     lines = [
         F.lit("WARC/1.0"),
         F.concat(F.lit("WARC-Type: "), "record_type"),
@@ -152,12 +182,13 @@ def write_warc(records: DataFrame, path: str) -> None:
     ]
     header = F.concat(F.concat_ws("\r\n", *lines), F.lit("\r\n\r\n"))  # leaves out nulls
     record = F.concat(header.cast("binary"), F.col("block")).cast("string")
-    records.withColumn("block", block).select(record.alias("value")).write.option("lineSep", RECORD_END).text(path)
+    writer = records.withColumn("block", block).select(record.alias("value")).write
+    writer.options(lineSep=RECORD_END, compression="gzip", maxRecordsPerFile=FILE_RECORDS).text(path)
 
 
 def parse_warc(data: bytes) -> Iterator[dict]:
-    """The records of one WARC file."""
-    at = 0
+    """The records of one WARC file, which may be compressed."""
+    data, at = _plain(data), 0
     while (start := data.find(b"WARC/", at)) >= 0:
         end = data.index(b"\r\n\r\n", start)
         lines = data[start:end].decode("utf-8", "replace").split("\r\n")[1:]
@@ -168,7 +199,7 @@ def parse_warc(data: bytes) -> Iterator[dict]:
             "record_type": fields["warc-type"], "record_id": fields["warc-record-id"],
             "date": fields.get("warc-date"), "url": fields.get("warc-target-uri"),
             "digest": fields.get("warc-payload-digest", "").removeprefix("sha1:"),
-            "refers_to": fields.get("warc-refers-to"), "head": head.decode("utf-8", "replace"),
+            "refers_to": fields.get("warc-refers-to"), "head": head.decode(HTTP_CHARSET),
             "payload": payload,
         }
 

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from modelpoints.llm import (
+    archives,
     context_tree,
     decontamination,
     hard_negatives,
@@ -19,8 +20,9 @@ from modelpoints.llm import (
     sharding,
     token_files,
 )
-from modelpoints.session import run_dir
+from modelpoints.llm.staging import stored
 from modelpoints.llm.text import words
+from modelpoints.session import run_dir
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -167,3 +169,28 @@ def packed_documents(spark: SparkSession, tables_dir: str, ranks: str | None = N
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def archive_report(spark: SparkSession, arc: str) -> DataFrame:
+    """Convert the ARC files below ``arc`` to WARC, read these back, and report each page.
+
+    The pages' responses carry their number in the header X-Page-Id; of equal payloads, the
+    page with the largest number is kept. ``refers_to`` is that page for the others.
+    """
+    warc = run_dir(spark, "warc")
+    page_id = archives.http_header(F.col("head"), "X-Page-Id").cast("long")
+    archives.write_warc(archives.with_warc_fields(archives.read_arc(spark, arc), order=page_id), warc)
+    revisit = F.col("record_type") == "revisit"
+    full_length = archives.http_header(F.col("head"), "Content-Length").cast("long")
+    records = archives.read_warc(spark, warc).select(
+        page_id.alias("page_id"),
+        F.when(revisit, full_length).otherwise(F.octet_length("payload")).cast("long").alias("payload_bytes"),
+        F.when(revisit, F.col("digest")).otherwise(F.sha1("payload")).alias("payload_digest"),
+        "record_type", "record_id", "refers_to",
+    )
+    records = stored(records, "archive-records")
+    kept = records.join(records.select(F.col("refers_to").alias("record_id")).distinct(), "record_id", "left_semi")
+    kept = kept.select(F.col("record_id").alias("refers_to"), F.col("page_id").alias("original"))
+    return records.join(kept, "refers_to", "left").select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", F.col("original").alias("refers_to")
+    )
