@@ -4,8 +4,9 @@ A text is the sequence of its five-word shingles, each labelled with how often i
 before. A sketch holds, for several hash functions, the two smallest shingles in the order
 in which the text has them, so texts agree in it when they are close in edit distance.
 Texts that share an entry of their sketches are aligned. Where an entry has too many texts for
-that, each is aligned with a central one, and what this leaves in different classes is compared
-wherever two texts share one of their rarest shingles, which all similar texts do.
+that, each is aligned with the most central ones. What this leaves in different classes is compared
+wherever two texts share one of their rarest shingles, which all similar texts do: first with one
+text of the largest class there, then with all others.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from modelpoints.llm import wordhash
 from modelpoints.llm.components import connected_components
@@ -26,6 +27,8 @@ SIMILARITY = 0.8
 SKETCHES = 14
 # Up to this many texts with the same sketch entry are compared with each other.
 SMALL_BUCKET = 24
+# In larger ones each text is compared with this many of the most central texts.
+LEADERS = 12
 # Rows that a Python task works on together.
 PIECE_ROWS = 1000
 
@@ -179,10 +182,11 @@ def _with_counts(buckets: DataFrame) -> DataFrame:
 
 
 def _leader_pairs(large: DataFrame, central: DataFrame) -> DataFrame:
-    """Every member of a large bucket with the most central one."""
+    """Every member of a large bucket with each of its most central ones."""
     text = F.struct("node", "size")
-    leaders = large.join(central, "node").groupBy("key").agg(F.max_by(text, F.struct("shared", "node")).alias("b"))
-    return large.join(leaders, "key").select(text.alias("a"), "b")
+    ranked = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("shared"), "node"))
+    leaders = large.join(central, "node").withColumn("place", ranked).where(F.col("place") <= LEADERS)
+    return large.select("key", text.alias("a")).join(leaders.select("key", text.alias("b")), "key").select("a", "b")
 
 
 def _ordered(pairs: DataFrame) -> DataFrame:
@@ -212,13 +216,13 @@ def _shingle_lists(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"number": batch["number"].to_numpy()[first : first + len(texts)], "shingles": lists})
 
 
-def pairs_between_classes(texts: DataFrame, members: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Pairs (a, b) of ``members`` (node, number, root) with different roots that may be similar.
+def rare_shingles(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """(number, size, left, shingle): the rarest shingles of each text, enough to meet all similar ones.
 
-    ``texts`` has the text of each number. No similar pair is missing. Take the shingles of every text from the rarest to the most
-    frequent: at the first one that two similar texts share, both must have enough shingles left
-    to reach the similarity. In a family of texts that share most of their words, the common
-    shingles come too late for that, so only texts that share something rarer meet.
+    Take the shingles of every text from the rarest to the most frequent: at the first one that
+    two similar texts share, both must have enough shingles ``left`` to reach the similarity. In
+    a family of texts that share most of their words, the common shingles come too late for
+    that, so only texts that share something rarer meet.
     """
     postings = stored(
         texts.mapInPandas(_shingle_lists, "number long, shingles array<long>").select(
@@ -230,27 +234,46 @@ def pairs_between_classes(texts: DataFrame, members: DataFrame, similarity: floa
     counts = postings.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
     n_shared = F.size("shared")
     useful = F.greatest(n_shared - F.ceil(similarity * F.col("size") - 1e-6) + 1, F.lit(0)).cast("int")
-    entries = stored(
+    return stored(
         postings.join(counts, "shingle")
         .groupBy("number", "size")
         .agg(F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("shared"))
         .select("number", "size", n_shared.alias("n"), F.posexplode(F.slice("shared", F.lit(1), useful)).alias("place", "s"))
-        .select("number", "size", (F.col("n") - F.col("place")).alias("left"), F.col("s.shingle").alias("shingle"))
-        .join(members, "number"),
+        .select("number", "size", (F.col("n") - F.col("place")).alias("left"), F.col("s.shingle").alias("shingle")),
         "rare-shingles",
     )
-    # Of two texts from different classes, one is outside the shingle's largest class.
+
+
+def _with_largest_class(entries: DataFrame) -> DataFrame:
+    """Entries outside the largest class of their shingle, with that class and its text that has
+    most shingles left."""
     largest = (
         entries.groupBy("shingle", "root")
-        .agg(F.count("*").alias("n"))
+        .agg(F.count("*").alias("n"), F.max(F.struct("left", "size", "node")).alias("best"))
         .groupBy("shingle")
-        .agg(F.max_by("root", F.struct("n", "root")).alias("largest"), F.count("*").alias("classes"))
+        .agg(F.max(F.struct("n", "root", "best")).alias("largest"), F.count("*").alias("classes"))
         .where("classes > 1")
-        .select("shingle", "largest")
     )
-    others = entries.join(largest, "shingle").where("root <> largest")
+    return entries.join(largest, "shingle").where("root <> largest.root")
+
+
+def pairs_with_largest_class(entries: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Pairs (a, b) of each text outside a shingle's largest class with one text inside it.
+
+    Their number grows with the texts, not with their pairs, and most texts that belong to a
+    large class already join it here.
+    """
+    return _ordered(_with_largest_class(entries).select(F.col("node").alias("a"), F.col("largest.best.node").alias("b")))
+
+
+def pairs_between_classes(entries: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Pairs (a, b) of all texts with different roots that may be similar; none is missing.
+
+    ``entries`` are the ``rare_shingles`` of texts with their node and root. Of two texts from different
+    classes, one is outside the shingle's largest class.
+    """
     needed = similarity / (1 + similarity) * (F.col("a.size") + F.col("b.size")) - 1e-6
-    pairs = others.alias("a").join(
+    pairs = _with_largest_class(entries).alias("a").join(
         entries.alias("b"),
         (F.col("a.shingle") == F.col("b.shingle"))
         & (F.col("a.root") != F.col("b.root"))
@@ -283,18 +306,17 @@ def text_classes(docs: DataFrame, text: str = "text", similarity: float = SIMILA
     crowded = buckets.where(F.col("count") > SMALL_BUCKET).select("node").distinct()
     if crowded.isEmpty():
         return roots
-    crowded = stored(
-        crowded.join(roots, "node", "left").select(
-            "node", F.monotonically_increasing_id().alias("number"), F.coalesce("root", "node").alias("root")
-        ),
-        "crowded",
-    )
+    crowded = stored(crowded.withColumn("number", F.monotonically_increasing_id()), "crowded")
     crowded_texts = texts.join(crowded, "node").select("number", "text").dropDuplicates(["number"])
-    more = stored(pairs_between_classes(crowded_texts, crowded, similarity), "pairs")
-    if more.isEmpty():
-        return roots
-    links = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
-    return connected_components(links.union(_similar(more, texts, similarity)))
+    entries = rare_shingles(crowded_texts, similarity)
+    for between in (pairs_with_largest_class, pairs_between_classes):
+        members = crowded.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        placed = stored(entries.join(members, "number"), "classed-shingles")
+        more = stored(between(placed, similarity), "pairs")
+        if not more.isEmpty():
+            links = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
+            roots = connected_components(links.union(_similar(more, texts, similarity)))
+    return roots
 
 
 def duplicate_classes(
