@@ -28,7 +28,7 @@ SKETCHES = 14
 # Up to this many texts with the same sketch entry are compared with each other.
 SMALL_BUCKET = 24
 # In larger ones each text is compared with this many of the most central texts.
-LEADERS = 12
+LEADERS = 3
 # Rows that a Python task works on together.
 PIECE_ROWS = 1000
 
