@@ -198,5 +198,7 @@ def without_benchmark(docs: DataFrame, items: DataFrame, id: str = "doc_id", tex
         .distinct(),
         "contaminated",
     )
-    same = F.col(id).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_key"))
-    return docs.join(broadcast_if_small(hit), same, "left_anti")
+    # Packed rows cannot clash with the names used here.
+    rows = docs.select(F.struct("*").alias("_row"), F.col(id).alias("_doc"), F.xxhash64(text).alias("_text"))
+    same = F.col("_doc").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_key"))
+    return rows.join(broadcast_if_small(hit), same, "left_anti").select("_row.*")
