@@ -10,6 +10,8 @@ whose savings row has no protection row to fold into.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,13 +69,19 @@ def savings_only_policies(cov: DataFrame) -> DataFrame:
 def orphan_savings(cov: DataFrame, max_broadcast_rows: int = 1_000_000) -> DataFrame:
     """Every in-force row of the savings-only policies, which the merge would drop.
 
-    The policy list is usually short: when a count shows it within
+    The policy list is stored once, and usually short: when a count shows it within
     ``max_broadcast_rows`` it is broadcast and the coverage rows are filtered where
     they are read, without a shuffle; a longer list takes a shuffle join.
     """
+    from modelpoints.session import run_dir
+    from modelpoints.sources.sinks import write_new_table
     from modelpoints.sources.tables import bounded_broadcast
 
-    orphans = bounded_broadcast(savings_only_policies(cov), max_broadcast_rows)
+    policies = savings_only_policies(cov)
+    path = os.path.join(run_dir(cov.sparkSession, "savings_only"), "policies")
+    write_new_table(policies, path)
+    stored = cov.sparkSession.read.schema(policies.schema).parquet(path)
+    orphans = bounded_broadcast(stored, max_broadcast_rows)
     return cov.join(orphans, list(KEYS), "left_semi").select(*cov.columns)
 
 

@@ -12,6 +12,8 @@ part of that join, so it adds no shuffle of its own.
 from __future__ import annotations
 
 import os
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -253,12 +255,36 @@ def month_end_run(
     return paths
 
 
+def publish_month_end(
+    spark: SparkSession, tables_dir: str, out_dir: str, cfg: RunConfig = RunConfig()
+) -> dict[str, str]:
+    """Run the month end into a new folder below ``out_dir`` and publish it there.
+
+    The tables become the month's current ones through a single manifest file, written last. A
+    run that stops earlier leaves the former tables in place, and can simply be started again.
+    Tables of former runs stay until someone removes them.
+    """
+    folder = os.path.join(out_dir, "tables", f"{cfg.period}-{uuid.uuid4().hex[:12]}")
+    paths = month_end_run(spark, tables_dir, folder, cfg)
+    manifest = spark.createDataFrame(
+        [(cfg.period, time.time_ns(), paths)], "period int, published long, tables map<string, string>"
+    )
+    manifest.coalesce(1).write.mode("append").parquet(os.path.join(out_dir, "manifest"))
+    return published_tables(spark, out_dir, cfg.period)
+
+
+def published_tables(spark: SparkSession, out_dir: str, period: int) -> dict[str, str]:
+    """Paths of the month's current tables by name."""
+    manifest = spark.read.parquet(os.path.join(out_dir, "manifest")).where(F.col("period") == period)
+    return manifest.agg(F.max_by("tables", "published")).first()[0]
+
+
 def month_end_model_point_run(spark: SparkSession, tables_dir: str, period: int = 201902) -> DataFrame:
-    """Run the whole month end into a new run folder; returns (table, rows) of each
-    stored table, read back from storage."""
+    """Run the whole month end and publish it in a new folder; returns (table, rows) of each
+    published table, read back from storage."""
     from modelpoints.session import run_dir
 
-    paths = month_end_run(spark, tables_dir, run_dir(spark, "month_end"), RunConfig(period=period))
+    paths = publish_month_end(spark, tables_dir, run_dir(spark, "month_end"), RunConfig(period=period))
     frames = [
         spark.read.parquet(p).agg(F.count("*").cast("bigint").alias("rows")).select(
             F.lit(name).alias("table"), "rows"
