@@ -7,6 +7,13 @@ from pyspark.sql import DataFrame, functions as F
 from modelpoints.llm.staging import stored
 
 
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every node of the distinct ``edges`` (a, b) hangs under one root or is a root."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("above")).union(edges.select("b", F.lit(0)))
+    nodes = ends.groupBy("node").agg(F.sum("above").alias("above"), F.min("above").alias("least"))
+    return nodes.where("above > least").agg(F.count("*")).first()[0] == 0
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Return (node, root) for every node of ``links`` (a, b); root is the smallest in reach.
 
@@ -18,14 +25,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
         "links",
     )
-    signature = None
-    while True:
-        found = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if found == signature:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
-                edges.select("b", "b").distinct()
-            )
-        signature = found
+    while not _only_stars(edges):
         both = edges.union(edges.select("b", "a"))
         smallest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         large = both.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
@@ -33,3 +33,4 @@ def connected_components(links: DataFrame) -> DataFrame:
         smallest = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(smallest, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         edges = stored(small.union(smallest).distinct(), "links")
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(edges.select("b", "b").distinct())
