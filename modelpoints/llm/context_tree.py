@@ -4,7 +4,8 @@ Each byte is eight binary decisions. For every decision, a tree of contexts (the
 ... bytes) holds Krichevsky-Trofimov estimates, and the mixture over all depths is weighted
 by how well each node codes the training texts. Every context of the training texts is a node,
 so the model grows with the corpus. It stays a distributed table: the parts of the tree below
-each two latest bytes are worked out apart, and texts are joined with the predictions they need.
+each two latest bytes are worked out apart, and each chunk of texts gets back the predictions that
+it asked for. Runs of bytes travel as packed arrays, one for each chunk and part.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ DEPTH = 5
 # The tree is divided by contexts of this many bytes; what lies above them fits on one machine.
 TOP = 2
 # Texts are scored in chunks of up to 2 ** CHUNK_BITS rows, which share their predictions.
-CHUNK_BITS = 12
+CHUNK_BITS = 13
 # From this many rows on, a part's eight decisions are worked out one after the other.
 LARGE_PART = 50_000
 # Words with at least this share of all are sent to the tasks; rarer ones are joined.
@@ -47,8 +48,40 @@ def _runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return runs, ends - sizes
 
 
+def _packed_runs(chunk: int, keys: np.ndarray, n: np.ndarray) -> pd.DataFrame:
+    """(chunk, latest, rest, n): the runs of a chunk by the two latest bytes of their contexts.
+
+    ``rest`` holds the other four bytes of each run, ``n`` how often training texts have it, both as
+    arrays of 32-bit numbers.
+    """
+    latest = (keys >> 8) & ((1 << 8 * TOP) - 1)
+    order = np.argsort(latest, kind="stable")
+    keys, n, latest = keys[order], n[order].astype(np.uint32), latest[order]
+    rest = (keys >> 8 * (TOP + 1) << 8 | keys & 255).astype(np.uint32)
+    edges = np.flatnonzero(np.diff(latest, prepend=-1, append=-1))
+    parts = [slice(*edge) for edge in zip(edges[:-1], edges[1:])]
+    return pd.DataFrame(
+        {
+            "chunk": chunk,
+            "latest": latest[edges[:-1]],
+            "rest": [rest[part].tobytes() for part in parts],
+            "n": [n[part].tobytes() for part in parts],
+        }
+    )
+
+
+def _unpacked(arrays: pd.Series, dtype: type) -> np.ndarray:
+    return np.frombuffer(b"".join(arrays), dtype)
+
+
+def _keys(latest: np.ndarray | int, rest: np.ndarray) -> np.ndarray:
+    """Whole runs from the two parts that ``_packed_runs`` makes."""
+    rest = rest.astype(np.int64)
+    return rest >> 8 << 8 * (TOP + 1) | latest << 8 | rest & 255
+
+
 def _count_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """(chunk, trained, text) -> (chunk, key, n): each chunk's runs and how often training texts have them."""
+    """(chunk, trained, text) -> each chunk's packed runs; a chunk in two batches has two lists."""
     for batch in batches:
         for chunk, rows in batch.groupby("chunk"):
             found = []
@@ -57,8 +90,7 @@ def _count_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     keys, n = np.unique(_runs(texts)[0], return_counts=True)
                     found.append((keys, n * int(trained)))
             keys, at = np.unique(np.concatenate([k for k, _ in found]), return_inverse=True)
-            n = np.bincount(at, np.concatenate([n for _, n in found])).astype(np.int64)
-            yield pd.DataFrame({"chunk": chunk, "key": keys, "n": n})
+            yield _packed_runs(chunk, keys, np.bincount(at, np.concatenate([n for _, n in found])))
 
 
 def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -162,13 +194,29 @@ def predictions(runs: pd.DataFrame, top: tuple[np.ndarray, np.ndarray, np.ndarra
     return pd.DataFrame({"key": keys, "log10": log10})
 
 
+def _merged(part: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray]:
+    """The distinct runs (key, n) of all chunks in a part, and the place of each packed run in them."""
+    rest, at = np.unique(_unpacked(part["rest"], np.uint32), return_inverse=True)
+    n = np.bincount(at, _unpacked(part["n"], np.uint32), len(rest))
+    return pd.DataFrame({"key": _keys(int(part["latest"].iat[0]), rest), "n": n}), at
+
+
 def _predicted(runs: DataFrame) -> DataFrame:
-    """(key, log10) for every run of the stored table ``runs`` (key, n)."""
-    parts = runs.groupBy(F.shiftright("key", 8).bitwiseAND(F.lit((1 << 8 * TOP) - 1)).alias("latest"))
-    roots = parts.applyInPandas(part_roots, "code long, zeros double, ones double, weighted double")
+    """(chunk, latest, rest, log10) for the stored packed ``runs``; log10 is an array of 32-bit floats."""
+    parts = runs.groupBy("latest")
+    roots = parts.applyInPandas(
+        lambda part: part_roots(_merged(part)[0]), "code long, zeros double, ones double, weighted double"
+    )
     # At most 255 decisions for each two bytes reach the driver, whatever the corpus' size.
     top = runs.sparkSession.sparkContext.broadcast(top_mixture(roots.toArrow().to_pandas()))
-    return parts.applyInPandas(lambda part: predictions(part, top.value), "key long, log10 double")
+
+    def predict(part: pd.DataFrame) -> pd.DataFrame:
+        distinct, at = _merged(part)
+        log10 = predictions(distinct, top.value)["log10"].to_numpy(np.float32)[at]
+        ends = np.cumsum(part["rest"].map(len) // 4)
+        return part[["chunk", "latest", "rest"]].assign(log10=[a.tobytes() for a in np.split(log10, ends[:-1])])
+
+    return parts.applyInPandas(predict, "chunk long, latest long, rest binary, log10 binary")
 
 
 def score_texts(docs: DataFrame, train: Column, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -187,12 +235,10 @@ def score_texts(docs: DataFrame, train: Column, id: str = "doc_id", text: str =
             "chunk", F.shiftright(F.monotonically_increasing_id(), CHUNK_BITS)
         ),
         "chunks",
+        compression="zstd",
     )
-    used = stored(
-        rows.select("chunk", "trained", "text").mapInPandas(_count_runs, "chunk long, key long, n long"), "chunk-runs"
-    )
-    runs = stored(used.groupBy("key").agg(F.sum("n").alias("n")), "runs")
-    needed = used.select("chunk", "key").join(stored(_predicted(runs), "predictions"), "key")
+    packed = "chunk long, latest long, rest binary, n binary"
+    runs = stored(rows.select("chunk", "trained", "text").mapInPandas(_count_runs, packed), "runs", compression="zstd")
     counts = stored(
         rows.where("trained").select("text")
         .mapInPandas(_count_words, "kind int, key long, n long")
@@ -215,8 +261,10 @@ def score_texts(docs: DataFrame, train: Column, id: str = "doc_id", text: str =
     def score(batch: pd.DataFrame, predicted: pd.DataFrame) -> pd.DataFrame:
         keys, n = frequent_words.value
         log_n = np.r_[np.log10(n + SMOOTHING), 0.0]
-        predicted = predicted.sort_values("key")
-        known, log10 = predicted["key"].to_numpy(), predicted["log10"].to_numpy()
+        latest = np.repeat(predicted["latest"].to_numpy(), predicted["rest"].map(len) // 4)
+        known = _keys(latest, _unpacked(predicted["rest"], np.uint32))
+        order = np.argsort(known)
+        known, log10 = known[order], _unpacked(predicted["log10"], np.float32)[order].astype(float)
         scored = []
         for first, texts_ in wordhash.slices([(t or "").encode() for t in batch["text"]]):
             hashes, per_text = wordhash.words(texts_, wordhash.WHITE_SPACE)
@@ -245,7 +293,7 @@ def score_texts(docs: DataFrame, train: Column, id: str = "doc_id", text: str =
         " common_score double, rare array<long>, n_bytes long, score double"
     )
     scored = stored(
-        rows.groupBy("chunk").cogroup(needed.groupBy("chunk")).applyInPandas(score, schema)
+        rows.groupBy("chunk").cogroup(_predicted(runs).groupBy("chunk")).applyInPandas(score, schema)
         .withColumn("row", F.monotonically_increasing_id()),
         "scored",
     )

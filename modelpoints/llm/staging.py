@@ -10,14 +10,15 @@ from modelpoints.session import run_dir
 BROADCAST_ROWS = 200_000
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
+def stored(df: DataFrame, job: str, compression: str | None = None) -> DataFrame:
     """Write ``df`` under the session's shared folder and return the written table.
 
     Later steps read the files, so a lost executor costs no recomputation of what lies
-    before them, and several steps share one pass over the corpus.
+    before them, and several steps share one pass over the corpus. ``compression`` is a Parquet codec, by
+    default the session's.
     """
     path = run_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

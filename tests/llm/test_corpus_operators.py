@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+import math
 import os
 import random
 import re
@@ -24,6 +26,7 @@ from modelpoints.llm import (
     sharding,
     token_files,
 )
+from modelpoints.llm.components import connected_components
 
 COLUMNS = "doc_id long, text string, lang string, source string, kept string"
 
@@ -202,6 +205,69 @@ def test_rare_contexts_enter_the_scores(spark):
     assert found[2001] > -1 and found[2002] < 2 * found[2001]
 
 
+def _tree_score(training: list[str], text: str) -> float:
+    """log10 probability of ``text`` by the definition of context-tree weighting, node by node."""
+
+    def decisions(text: str):
+        data = b"\xff" * context_tree.DEPTH + text.encode() + b"\xff"
+        for end in range(context_tree.DEPTH, len(data)):
+            bits = f"{data[end]:08b}"
+            for i in range(8):
+                yield [(data[end - d : end], bits[:i]) for d in range(context_tree.DEPTH + 1)], int(bits[i])
+
+    counts, longer = {}, {}
+    for trained in training:
+        for nodes, bit in decisions(trained):
+            for d, node in enumerate(nodes):
+                counts.setdefault(node, [0, 0])[bit] += 1
+                longer.setdefault(node, set()).update(nodes[d + 1 : d + 2])
+
+    def own(node):
+        zeros, ones = counts.get(node, (0, 0))
+        return math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.lgamma(zeros + ones + 1) - math.log(math.pi)
+
+    @functools.cache
+    def weighted(node):
+        if len(node[0]) == context_tree.DEPTH:
+            return own(node)
+        return np.logaddexp(own(node), sum(weighted(n) for n in longer.get(node, ()))) - math.log(2)
+
+    score = 0.0
+    for nodes, bit in decisions(text):
+        chance, reach = 0.0, 1.0
+        for node in nodes:
+            seen = counts.get(node, (0, 0))
+            last = len(node[0]) == context_tree.DEPTH
+            stop = 1.0 if last else math.exp(own(node) - math.log(2) - weighted(node))
+            chance += reach * stop * (seen[bit] + 0.5) / (sum(seen) + 1)
+            reach *= 1 - stop
+        score += math.log10(chance)
+    return score
+
+
+def test_scores_equal_the_definition(spark):
+    """Made-up texts, scored by plain word counts and by a tree that is worked out node by node."""
+    texts = ["the cat sat on the mat", "The cat ate", "", None, "a rat sat on a cat", "the the the the", "été à Paris\tthe end", "zebra the cat"]
+    docs = spark.createDataFrame(list(enumerate(texts * 2)), "doc_id long, text string").repartition(3)
+    training = [t or "" for i, t in enumerate(texts * 2) if i % 4 != 1]
+    tokens = lambda text: [*text.lower().split(), None]
+    counts = Counter(token for text in training for token in tokens(text))
+    total, distinct = sum(counts.values()), len(counts)
+    for row in context_tree.score_texts(docs, F.col("doc_id") % 4 != 1).collect():
+        text = (texts * 2)[row["doc_id"]] or ""
+        base = sum(math.log10((counts[t] + 0.1) / (total + 0.1 * (distinct + 1))) for t in tokens(text))
+        assert (row["n_tokens"], row["train_tokens"]) == (len(tokens(text)), total)
+        assert row["n_known"] == sum(counts[t] > 0 for t in tokens(text))
+        assert row["base_score"] == pytest.approx(base) and row["score"] == pytest.approx(_tree_score(training, text), rel=1e-5)
+
+
+def test_components_of_paths_and_stars(spark):
+    links = [(i, i + 1) for i in range(40)] + [(100, k) for k in range(101, 120)] + [(200, 200), (131, 130), (130, 131)]
+    found = connected_components(spark.createDataFrame([(f"{a:03}", f"{b:03}") for a, b in links], "a string, b string"))
+    expected = {f"{i:03}": "000" for i in range(41)} | {f"{k:03}": "100" for k in range(100, 120)} | {"130": "130", "131": "130"}
+    assert sorted(map(tuple, found.collect())) == sorted(expected.items())
+
+
 def test_scores_cover_odd_rows(docs):
     rows = context_tree.score_texts(docs, F.col("doc_id") % 2 == 0).collect()
     assert len(rows) == docs.count() and all(r["score"] < 0 and r["base_score"] < 0 for r in rows)
