@@ -18,6 +18,7 @@ from modelpoints.functions import amounts, codes, dates
 from modelpoints.operators.coverage import entry_age, round_amounts, with_date_parts
 from modelpoints.operators.filters import in_force
 from modelpoints.operators.lookups import audit_join, with_channel, with_distributor, with_product_model
+from modelpoints.operators.nearest import nearest_keys
 from modelpoints.operators.quality import audit_scope, duplicate_lookup_keys, lookup_gaps, rows_with_nulls
 from modelpoints.operators.valuation import allocation_rate as alloc_rule
 from modelpoints.operators.valuation import product_filename as filename_rule
@@ -199,6 +200,46 @@ FROM reached r WHERE dist IS NOT NULL AND NOT EXISTS (
 GROUP BY dist, packcode, plan""".replace("\n, scope", ",\nscope")
 
 
+def _joined_key(*columns: str):
+    return F.concat_ws("|", *[F.coalesce(c, F.lit("")) for c in columns])
+
+
+def near_lookup_keys(spark: SparkSession, tables_dir: str, period: int = 201902) -> DataFrame:
+    """The month's missing lookup keys with the existing keys that they were probably meant to be.
+
+    Returns lookup, key, rows (coverages affected), nearest_key and distance in edits.
+    """
+    lk = load_lookups(spark, tables_dir)
+    product = _joined_key("packcode", "plan", "dist")
+    key = F.when(F.col("lookup") == "ul_model", product).otherwise(F.coalesce("partner", "dist", F.lit("")))
+    gaps = lookup_gap_report(spark, tables_dir, period).select("lookup", key.alias("key"), "rows")
+    known = (
+        lk.dist_model.select(F.lit("ul_dist_model").alias("lookup"), F.col("partner").alias("key"))
+        .union(lk.spcode.select(F.lit("spcode"), "dist"))
+        .union(lk.ul_model.select(F.lit("ul_model"), _joined_key("packcode", "product", "dist")))
+    )
+    return nearest_keys(gaps, known).select("lookup", "key", "rows", "nearest_key", "distance")
+
+
+NEAR_LOOKUP_KEYS_SQL = with_ctes(NORMALISED_LOOKUPS_CTE) + f""",
+gaps AS (
+  SELECT lookup, "rows", CASE WHEN lookup = 'ul_model'
+    THEN coalesce(packcode, '') || '|' || coalesce(plan, '') || '|' || coalesce(dist, '')
+    ELSE coalesce(partner, dist, '') END AS key
+  FROM ({LOOKUP_GAP_REPORT_SQL})),
+known AS (
+  SELECT 'ul_dist_model' AS lookup, partner AS known_key FROM dm
+  UNION SELECT 'spcode', dist FROM sp
+  UNION SELECT 'ul_model', coalesce(packcode, '') || '|' || coalesce(product, '') || '|' || coalesce(dist, '') FROM um),
+near AS (
+  SELECT g.lookup, g.key, known_key, levenshtein(g.key, known_key) AS distance
+  FROM (SELECT DISTINCT lookup, key FROM gaps) g JOIN known k ON g.lookup = k.lookup
+  WHERE levenshtein(g.key, known_key) <= least(2, length(g.key) / 2)
+  QUALIFY distance = min(distance) OVER (PARTITION BY g.lookup, g.key))
+SELECT g.lookup, g.key, g."rows", n.known_key AS nearest_key, CAST(n.distance AS INTEGER) AS distance
+FROM gaps g LEFT JOIN near n ON g.lookup = n.lookup AND g.key = n.key"""
+
+
 def repriced_name_gaps(spark: SparkSession, tables_dir: str, period: int = 201902) -> DataFrame:
     """Coverages matching a product row whose name for their entry date is missing."""
     cfg = RunConfig(period=period)

@@ -70,6 +70,7 @@ REPORTS = {
     "resolved_terms": (lr.resolved_terms, lr.RESOLVED_TERMS_SQL),
     "lookup_duplicate_keys": (lr.lookup_duplicate_keys, lr.LOOKUP_DUPLICATE_KEYS_SQL),
     "lookup_gap_report": (lr.lookup_gap_report, lr.LOOKUP_GAP_REPORT_SQL),
+    "near_lookup_keys": (lr.near_lookup_keys, lr.NEAR_LOOKUP_KEYS_SQL),
     "repriced_name_gaps": (lr.repriced_name_gaps, lr.REPRICED_NAME_GAPS_SQL),
     "lookup_audit": (lr.lookup_audit, lr.LOOKUP_AUDIT_SQL),
     "null_precheck": (lr.null_precheck, lr.NULL_PRECHECK_SQL),
