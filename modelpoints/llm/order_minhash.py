@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from modelpoints.llm import wordhash
 from modelpoints.llm.components import connected_components
-from modelpoints.llm.staging import stored
+from modelpoints.llm.staging import likely_among, stored
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -284,9 +284,14 @@ def pairs_between_classes(entries: DataFrame, similarity: float = SIMILARITY) ->
 
 def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Those of the stored ``pairs`` (a, b) whose texts are similar when aligned."""
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node"))
+    # Spark would move a semi-join below the filter, and so shuffle all texts.
     needed = stored(
-        texts.join(nodes, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text")), "texts"
+        likely_among(texts, "node", nodes)
+        .join(nodes.distinct(), "node")
+        .groupBy("node")
+        .agg(F.first("text").alias("text")),
+        "texts",
     )
     both = (
         pairs.join(needed.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
@@ -307,7 +312,7 @@ def text_classes(docs: DataFrame, text: str = "text", similarity: float = SIMILA
     if crowded.isEmpty():
         return roots
     crowded = stored(crowded.withColumn("number", F.monotonically_increasing_id()), "crowded")
-    crowded_texts = texts.join(crowded, "node").select("number", "text").dropDuplicates(["number"])
+    crowded_texts = likely_among(texts, "node", crowded).join(crowded, "node").select("number", "text").dropDuplicates(["number"])
     entries = rare_shingles(crowded_texts, similarity)
     for between in (pairs_with_largest_class, pairs_between_classes):
         members = crowded.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))

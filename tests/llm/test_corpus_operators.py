@@ -27,6 +27,7 @@ from modelpoints.llm import (
     token_files,
 )
 from modelpoints.llm.components import connected_components
+from modelpoints.llm.staging import likely_among, stored
 
 COLUMNS = "doc_id long, text string, lang string, source string, kept string"
 
@@ -158,6 +159,37 @@ def test_near_duplicates_inside_a_family_of_similar_texts(spark):
     assert [classes[i] for i in range(len(texts))] == root
 
 
+def test_few_rows_without_a_key_pass(spark):
+    rows = spark.range(20_000).selectExpr("CAST(id AS string) AS node", "id")
+    passed = {r["id"] for r in likely_among(rows, "node", rows.where("id % 50 = 0").select("node")).collect()}
+    assert passed >= set(range(0, 20_000, 50)) and len(passed) < 600
+    assert likely_among(rows, "node", rows.where("id < 0")).count() == 0
+
+
+def test_only_texts_of_candidate_pairs_are_shuffled(spark, docs, monkeypatch):
+    plans = []
+
+    def noted(df, job):
+        if job == "texts":
+            plans.append(df._jdf.queryExecution().executedPlan().toString().splitlines())
+        return stored(df, job)
+
+    monkeypatch.setattr(order_minhash, "stored", noted)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        order_minhash.text_classes(docs)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plans
+    for plan in plans:
+        # Operators stand below those that read them: the filter comes before the first shuffle of texts.
+        shuffle = next(i for i, line in enumerate(plan) if "Exchange hashpartitioning(node" in line)
+        marked = next(i for i, line in enumerate(plan) if "array_contains(_marks" in line)
+        between = [line for line in plan[shuffle + 1 : marked] if "Exchange" in line]
+        assert shuffle < marked and not between
+
+
 def test_alignment_respects_order():
     a = np.arange(100, dtype=np.uint64)
     assert order_minhash.aligned_similarity(a, a, 0.8) == 1
