@@ -130,14 +130,19 @@ def take(docs: DataFrame, copies: DataFrame, id: str = "doc_id", text: str = "te
 
     Rows that agree in id and text share their copies evenly.
     """
-    shares = copies.groupBy(F.col(id).alias("_id"), F.col("key").alias("_key")).agg(
-        F.sum("copies").alias("_copies"), F.count("*").alias("_rows")
+    shares = stored(
+        copies.groupBy(F.col(id).alias("_id"), F.col("key").alias("_key"))
+        .agg(F.sum("copies").alias("_copies"), F.count("*").alias("_rows"))
+        .where("_copies > 0"),
+        "shares",
     )
     keyed = docs.select(F.struct("*").alias("_row"), F.col(id).alias("_doc"), F.xxhash64(text).alias("_text"))
     same = F.col("_doc").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_key"))
-    found = stored(keyed.join(shares.where("_copies > 0"), same), "mixed")
-    rank = F.row_number().over(Window.partitionBy("_id", "_key").orderBy("_rows"))
-    repeated = found.where("_rows > 1").withColumn("_rank", rank)
-    times = F.floor(F.col("_copies") / F.col("_rows")) + (F.col("_rank") <= F.col("_copies") % F.col("_rows")).cast("int")
-    rows = found.where("_rows = 1").select("_row", "_copies").union(repeated.select("_row", times))
+    rows = keyed.join(shares.where("_rows = 1"), same).select("_row", "_copies")
+    repeated = shares.where("_rows > 1")
+    if not repeated.isEmpty():
+        rank = F.row_number().over(Window.partitionBy("_id", "_key").orderBy("_rows"))
+        ranked = keyed.join(repeated, same).withColumn("_rank", rank)
+        times = F.floor(F.col("_copies") / F.col("_rows")) + (F.col("_rank") <= F.col("_copies") % F.col("_rows")).cast("int")
+        rows = rows.union(ranked.select("_row", times))
     return rows.select("_row", F.explode(F.array_repeat(F.lit(0), F.col("_copies").cast("int")))).select("_row.*")

@@ -13,10 +13,11 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window, functions as F
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from modelpoints.llm import wordhash
 from modelpoints.llm.components import connected_components
@@ -30,7 +31,9 @@ SMALL_BUCKET = 24
 # In larger ones each text is compared with this many of the most central texts.
 LEADERS = 3
 # Rows that a Python task works on together.
-PIECE_ROWS = 1000
+PIECE_ROWS = 250
+# Rows that Spark sends to a Python task at once. Texts are long: its usual 10,000 pairs take tens of MB on both sides.
+BATCH_ROWS = 1000
 
 _rng = np.random.default_rng(11)
 _PLACES = _rng.integers(1, 2**63, SHINGLE, dtype=np.uint64) | np.uint64(1)
@@ -95,26 +98,37 @@ def sketch(found: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return out
 
 
-def _pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The same rows in short frames, so that only a few texts at a time are held in several forms."""
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in short batches, so that only a few texts at a time are held in several forms."""
     for batch in batches:
-        for first in range(0, len(batch), PIECE_ROWS):
-            yield batch.iloc[first : first + PIECE_ROWS]
+        for first in range(0, batch.num_rows, PIECE_ROWS):
+            yield batch.slice(first, PIECE_ROWS)
 
 
-def _sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _encoded(texts: pa.Array) -> list[bytes]:
+    return [text.encode() for text in texts.to_pylist()]
+
+
+def _lists(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
+    """One list for each of ``counts``, which say how many of the hashes it has."""
+    return pa.ListArray.from_arrays(np.r_[0, np.cumsum(counts)].astype(np.int32), values.view(np.int64))
+
+
+def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(node, text) -> (node, size, keys) for texts with a word."""
     for batch in _pieces(batches):
-        for first, texts in wordhash.slices([t.encode() for t in batch["text"]]):
+        for first, texts in wordhash.slices(_encoded(batch["text"])):
             found, counts = shingles(texts)
             some = counts > 0
             if some.any():
-                yield pd.DataFrame(
-                    {
-                        "node": batch["node"].to_numpy()[first : first + len(texts)][some],
-                        "size": counts[some],
-                        "keys": list(sketch(found, counts).view(np.int64)),
-                    }
+                keys = sketch(found, counts)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch["node"].slice(first, len(texts)).filter(pa.array(some)),
+                        pa.array(counts[some], pa.int64()),
+                        _lists(keys.ravel(), np.full(len(keys), SKETCHES)),
+                    ],
+                    ["node", "size", "keys"],
                 )
 
 
@@ -143,9 +157,9 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
 
 
 def _aligned(least: float):
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _pieces(batches):
-            texts_a, texts_b = ([t.encode() for t in batch[c]] for c in ("text_a", "text_b"))
+            texts_a, texts_b = (_encoded(batch[c]) for c in ("text_a", "text_b"))
             for first, pairs in wordhash.slices([a + b for a, b in zip(texts_a, texts_b)]):
                 rows = slice(first, first + len(pairs))
                 found, counts = shingles(texts_a[rows] + texts_b[rows])
@@ -153,7 +167,7 @@ def _aligned(least: float):
                 alike = [
                     aligned_similarity(a, b, least) > 0 for a, b in zip(parts, parts[len(pairs) :])
                 ]
-                yield batch.loc[:, ["a", "b"]].iloc[rows][alike]
+                yield batch.select(["a", "b"]).slice(first, len(pairs)).filter(pa.array(alike, pa.bool_()))
 
     return compare
 
@@ -207,13 +221,13 @@ def candidate_pairs(buckets: DataFrame, similarity: float = SIMILARITY) -> DataF
     return _ordered(pairs.where(sizes).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")))
 
 
-def _shingle_lists(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _shingle_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(number, text) -> (number, shingles)."""
     for batch in _pieces(batches):
-        for first, texts in wordhash.slices([t.encode() for t in batch["text"]]):
+        for first, texts in wordhash.slices(_encoded(batch["text"])):
             found, counts = shingles(texts)
-            lists = np.split(found.view(np.int64), np.cumsum(counts)[:-1])
-            yield pd.DataFrame({"number": batch["number"].to_numpy()[first : first + len(texts)], "shingles": lists})
+            numbers = batch["number"].slice(first, len(texts))
+            yield pa.RecordBatch.from_arrays([numbers, _lists(found, counts)], ["number", "shingles"])
 
 
 def rare_shingles(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -225,7 +239,7 @@ def rare_shingles(texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     that, so only texts that share something rarer meet.
     """
     postings = stored(
-        texts.mapInPandas(_shingle_lists, "number long, shingles array<long>").select(
+        texts.mapInArrow(_shingle_lists, "number long, shingles array<long>").select(
             "number", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
         ),
         "shingles",
@@ -297,13 +311,24 @@ def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame
         pairs.join(needed.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
         .join(needed.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
     )
-    return both.mapInPandas(_aligned(similarity), "a string, b string")
+    return both.mapInArrow(_aligned(similarity), "a string, b string")
+
+
+@contextmanager
+def _short_batches(spark: SparkSession) -> Iterator[None]:
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(BATCH_ROWS))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
 
 
 def text_classes(docs: DataFrame, text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """Return (node, root) for the digest of every text that has near-duplicates."""
     texts = docs.select(F.md5(text).alias("node"), F.col(text).alias("text")).where("node is not null")
-    sketches = texts.mapInPandas(_sketches, "node string, size long, keys array<long>")
+    sketches = texts.mapInArrow(_sketches, "node string, size long, keys array<long>")
     entries = stored(sketches.select("node", "size", F.explode("keys").alias("key")).distinct(), "entries")
     buckets = stored(_with_counts(entries), "buckets")
     pairs = stored(candidate_pairs(buckets, similarity), "pairs")
@@ -334,7 +359,8 @@ def duplicate_classes(
     the smallest ``key`` (the text's digest). Rows repeated in full all have it. A null text
     is a class of its own; texts without a word are only equal to exact copies.
     """
-    roots = text_classes(docs, text, similarity)
+    with _short_batches(docs.sparkSession):
+        roots = text_classes(docs, text, similarity)
     rows = docs.select(F.col(id).alias("id"), F.md5(text).alias("key"))
     by_text = rows.where("key is not null").groupBy("key").agg(F.min("id").alias("id"), F.count("*").alias("rows"))
     placed = stored(
@@ -363,18 +389,17 @@ def duplicate_classes(
 
 def keep_one(docs: DataFrame, id: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """``docs`` with one row of each near-duplicate class; rows with a null text all stay."""
-    firsts = (
+    firsts = stored(
         duplicate_classes(docs, id, text, similarity)
         .where(F.col("first") & F.col("key").isNotNull())
         .groupBy(F.col(id).alias("_id"), F.col("key").alias("_key"))
-        .agg(F.count("*").alias("_rows"))
+        .agg(F.count("*").alias("_rows")),
+        "firsts",
     )
     keyed = docs.select(F.struct("*").alias("_row"), F.col(id).alias("_doc"), F.md5(text).alias("_text"))
-    kept = stored(
-        keyed.join(firsts, F.col("_doc").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_key"))), "firsts"
-    )
-    return (
-        kept.where("_rows = 1").select("_row.*")
-        .union(kept.where("_rows > 1").dropDuplicates(["_doc", "_text"]).select("_row.*"))
-        .union(keyed.where("_text is null").select("_row.*"))
-    )
+    same = F.col("_doc").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_key"))
+    kept = keyed.join(firsts.where("_rows = 1"), same).select("_row.*").union(keyed.where("_text is null").select("_row.*"))
+    repeated = firsts.where("_rows > 1")
+    if repeated.isEmpty():
+        return kept
+    return kept.union(keyed.join(repeated, same).dropDuplicates(["_doc", "_text"]).select("_row.*"))

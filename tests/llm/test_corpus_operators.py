@@ -133,6 +133,27 @@ def test_near_duplicates_form_classes(docs):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted([*range(20), 60, 61, 62, 63])
 
 
+def test_stages_store_no_copy_of_the_texts(spark, docs, monkeypatch):
+    kinds = []
+
+    def noted(df, job):
+        kinds.extend(kind for _, kind in df.dtypes)
+        return stored(df, job)
+
+    weights = spark.createDataFrame([("s0", 5.0), ("s1", 2.0), ("s2", 1.0), (None, 1.0)], "source string, weight double")
+    mixed = mixing.mix(docs, F.coalesce(F.octet_length("text"), F.lit(0)), weights, budget_share=1.5, max_epochs=2)
+    classes = order_minhash.duplicate_classes(docs)
+    monkeypatch.setattr(order_minhash, "duplicate_classes", lambda *_: classes)
+    monkeypatch.setattr(order_minhash, "stored", noted)
+    monkeypatch.setattr(mixing, "stored", noted)
+    kept, taken = order_minhash.keep_one(docs), mixing.take(docs, mixed)
+    assert kinds and not [kind for kind in kinds if kind.startswith("struct")]
+    # The row that stands twice in the table is kept once, and mixed as often as both its copies say.
+    assert kept.where("doc_id = 2").count() == 1
+    copies = {r["doc_id"]: r["n"] for r in mixed.groupBy("doc_id").agg(F.sum("copies").alias("n")).collect() if r["n"]}
+    assert {r["doc_id"]: r["count"] for r in taken.groupBy("doc_id").count().collect()} == copies
+
+
 def test_near_duplicates_inside_a_family_of_similar_texts(spark):
     """Made-up letters from one template, below the similarity to each other, some with a near copy."""
     rng = random.Random(8)
