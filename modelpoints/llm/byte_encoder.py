@@ -1,8 +1,9 @@
-"""Byte-pair token ids of whole texts, each blank-led word encoded once per Python worker."""
+"""Byte-pair token ids of whole texts."""
 
 from __future__ import annotations
 
 import base64
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -12,48 +13,28 @@ import tiktoken
 PARTS = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
-# Words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
+# In texts without neighbouring white space the same parts are found without looking ahead, which is faster.
+PLAIN_PARTS = PARTS.replace(r"\s+(?!\S)|", "")
+_LONGER_SPACE = re.compile(r"\s\s")
 
 
-class _NotAlone(Exception):
-    """The blank before this word belongs to a longer stretch of white space."""
-
-
-class ByteEncoder(dict):
-    """Encodes texts to packed ids and remembers the ids of each word with the blank before it.
-
-    A text may be cut at single blanks, since no part of it reaches over a blank in front of a
-    word. Texts with longer white space around a blank are encoded in one piece.
-    """
+class ByteEncoder:
+    """Encodes whole texts to packed ids; the strings of special tokens are ordinary text."""
 
     def __init__(self, ranks: str):
-        super().__init__()
         pairs = (line.split() for line in ranks.splitlines() if line)
         merges = {base64.b64decode(part): int(rank) for part, rank in pairs}
         self.size = max(merges.values()) + 1
         self.dtype = np.dtype("<u2" if self.size <= 2**16 else "<u4")
-        self.whole = tiktoken.Encoding("parts", pat_str=PARTS, mergeable_ranks=merges, special_tokens={})
-
-    def pack(self, text: str) -> bytes:
-        return np.array(self.whole.encode_ordinary(text), self.dtype).tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        if not word or word[0].isspace():
-            raise _NotAlone
-        ids = self.pack(" " + word)
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        self[word] = ids
-        return ids
+        self.any_text, self.plain_text = (
+            tiktoken.Encoding("parts", pat_str=parts, mergeable_ranks=merges, special_tokens={})
+            for parts in (PARTS, PLAIN_PARTS)
+        )
 
     def encode(self, text: str) -> bytes:
-        """The text's ids, one after the other; the strings of special tokens are ordinary text."""
-        first, *words = text.split(" ")
-        try:
-            return self.pack(first) + b"".join(map(self.__getitem__, words))
-        except _NotAlone:
-            return self.pack(text)
+        """The text's ids, one after the other."""
+        encoding = self.any_text if _LONGER_SPACE.search(text) else self.plain_text
+        return np.array(encoding.encode_ordinary(text), self.dtype).tobytes()
 
 
 @lru_cache(maxsize=1)

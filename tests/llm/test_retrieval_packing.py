@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -43,6 +44,19 @@ def test_ids_equal_the_tokenizers_library(ranks, tokenizer):
         assert ids == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_encoder_keeps_nothing_of_new_words(ranks):
+    """Corpora never run out of new words; remembering them costs more than encoding them."""
+    encoder = byte_encoder.byte_encoder(ranks)
+    encoder.encode("made up")
+    tracemalloc.start()
+    try:
+        for i in range(200):
+            encoder.encode(" ".join(f"w{i}x{j}" for j in range(100)))
+        assert tracemalloc.get_traced_memory()[0] < 500_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_scores_follow_the_formula():
     rng = random.Random(2)
     docs = [np.array([rng.randint(0, 30) ** 2 % 40 for _ in range(rng.randint(1, 60))]) for _ in range(25)]
