@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from modelpoints.llm import wordhash
 from modelpoints.llm.components import connected_components
 from modelpoints.llm.staging import likely_among, stored
+from modelpoints.llm.token_files import word_encoder
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -32,6 +33,8 @@ SMALL_BUCKET = 24
 LEADERS = 3
 # Rows that a Python task works on together.
 PIECE_ROWS = 250
+# Bytes of text that are hashed at once: a worker holds some 50 times as much, and larger slices are slower.
+SLICE_BYTES = 300_000
 # Rows that Spark sends to a Python task at once. Texts are long: its usual 10,000 pairs take tens of MB on both sides.
 BATCH_ROWS = 1000
 
@@ -99,7 +102,11 @@ def sketch(found: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in short batches, so that only a few texts at a time are held in several forms."""
+    """The same rows in short batches, so that only a few texts at a time are held in several forms.
+
+    Spark uses Python workers again: the token encoder of an earlier job would stay beside the texts.
+    """
+    word_encoder.cache_clear()
     for batch in batches:
         for first in range(0, batch.num_rows, PIECE_ROWS):
             yield batch.slice(first, PIECE_ROWS)
@@ -117,7 +124,7 @@ def _lists(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(node, text) -> (node, size, keys) for texts with a word."""
     for batch in _pieces(batches):
-        for first, texts in wordhash.slices(_encoded(batch["text"])):
+        for first, texts in wordhash.slices(_encoded(batch["text"]), SLICE_BYTES):
             found, counts = shingles(texts)
             some = counts > 0
             if some.any():
@@ -160,7 +167,7 @@ def _aligned(least: float):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _pieces(batches):
             texts_a, texts_b = (_encoded(batch[c]) for c in ("text_a", "text_b"))
-            for first, pairs in wordhash.slices([a + b for a, b in zip(texts_a, texts_b)]):
+            for first, pairs in wordhash.slices([a + b for a, b in zip(texts_a, texts_b)], SLICE_BYTES):
                 rows = slice(first, first + len(pairs))
                 found, counts = shingles(texts_a[rows] + texts_b[rows])
                 parts = np.split(found, np.cumsum(counts)[:-1])
@@ -224,7 +231,7 @@ def candidate_pairs(buckets: DataFrame, similarity: float = SIMILARITY) -> DataF
 def _shingle_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(number, text) -> (number, shingles)."""
     for batch in _pieces(batches):
-        for first, texts in wordhash.slices(_encoded(batch["text"])):
+        for first, texts in wordhash.slices(_encoded(batch["text"]), SLICE_BYTES):
             found, counts = shingles(texts)
             numbers = batch["number"].slice(first, len(texts))
             yield pa.RecordBatch.from_arrays([numbers, _lists(found, counts)], ["number", "shingles"])

@@ -35,11 +35,11 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def slices(texts: list[bytes]) -> Iterator[tuple[int, list[bytes]]]:
-    """Consecutive texts of about ``SLICE_BYTES`` together, with the first one's place."""
+def slices(texts: list[bytes], most: int = SLICE_BYTES) -> Iterator[tuple[int, list[bytes]]]:
+    """Consecutive texts of up to ``most`` bytes together, with the first one's place."""
     first, size = 0, 0
     for i, text in enumerate(texts):
-        if size and size + len(text) > SLICE_BYTES:
+        if size and size + len(text) > most:
             yield first, texts[first:i]
             first, size = i, 0
         size += len(text) + 1
